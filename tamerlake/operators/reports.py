@@ -37,12 +37,12 @@ def _rare_copies(t: GameTables, rarity: int = 5) -> DataFrame:
     )
 
 
-def _segments(t: GameTables, per_active_month: bool) -> DataFrame:
+def segment_frame(t: GameTables, per_active_month: bool = False) -> DataFrame:
+    """Every player row with its active months, rare copies and segment label."""
     active = features.active_months(t.player, t.player_ratings)
     rare = _rare_copies(t)
     p = (
-        t.player.select("id", "playername", "email", "coins", "rolls")
-        .join(active, F.col("id") == active["p_id"], "left")
+        t.player.join(active, F.col("id") == active["p_id"], "left")
         .drop("p_id")
         .join(rare, F.col("id") == rare["p_id"], "left")
         .drop("p_id")
@@ -63,9 +63,15 @@ def _segments(t: GameTables, per_active_month: bool) -> DataFrame:
         ("lucky", F.coalesce(lucky, F.lit(False))),
         ("hoarder", F.coalesce(hoarder, F.lit(False))),
     )
-    return p.select(
-        F.col("id").alias("p_id"), "playername", "email", label.alias("classification")
-    ).orderBy("p_id")
+    return p.withColumn("classification", label)
+
+
+def _segments(t: GameTables, per_active_month: bool) -> DataFrame:
+    return (
+        segment_frame(t, per_active_month)
+        .select(F.col("id").alias("p_id"), "playername", "email", "classification")
+        .orderBy("p_id")
+    )
 
 
 def player_segments(t: GameTables) -> DataFrame:
@@ -126,10 +132,12 @@ def incomplete_battle_rate(t: GameTables, truncate: bool = True) -> DataFrame:
     )
     months = F.coalesce(F.col("active_months").cast("long"), F.lit(1))
     # Spark's ``div`` truncates toward zero, like integer division in SQL.
+    # Exact fractions are summed as decimals, so the mean does not depend on
+    # the order in which partial sums meet.
     quotient = (
         F.expr("incomplete div months")
         if truncate
-        else F.col("incomplete").cast("double") / F.col("months")
+        else F.col("incomplete").cast("decimal(20,0)") / F.col("months").cast("decimal(20,0)")
     )
     per_player = p.select(incomplete.alias("incomplete"), months.alias("months")).select(
         quotient.alias("q")
@@ -381,6 +389,42 @@ def guild_veteranness(t: GameTables, truncate: bool = True) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------ approximate
+def monster_popularity_approx(t: GameTables, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct players per used species (HyperLogLog++).
+
+    Each task keeps one fixed-size sketch per species instead of the set of
+    (species, player) pairs, so the shuffle carries sketches, not pairs.
+    ``rsd`` 0.01 keeps the estimate well within 5% of the exact count.
+    """
+    used = t.owned_monsters.filter(F.col("in_team") | F.col("fav"))
+    est = used.groupBy("l_id").agg(F.approx_count_distinct("p_id", rsd).alias("popularity_estimate"))
+    return (
+        t.species.select("id", "name", "rarity")
+        .join(est, F.col("id") == est["l_id"])
+        .select("id", "name", "rarity", F.col("popularity_estimate").cast("double").alias("popularity_estimate"))
+        .orderBy(F.col("popularity_estimate").desc(), F.col("rarity").desc(), F.col("id").desc())
+    )
+
+
+def element_popularity_approx(t: GameTables, rsd: float = 0.01) -> DataFrame:
+    """Estimated used species-player pairs per element; exact zeros stay zero."""
+    elements = t.species.select(
+        F.col("id").alias("l_id"),
+        F.explode(F.array_distinct(F.array("element1", "element2"))).alias("element"),
+    ).filter(F.col("element").isin(*ELEMENTS))
+    used = t.owned_monsters.filter(F.col("in_team") | F.col("fav")).select("l_id", "p_id")
+    est = (
+        used.join(elements, "l_id")
+        .groupBy("element")
+        .agg(F.approx_count_distinct(F.xxhash64("l_id", "p_id"), rsd).alias("popularity_estimate"))
+    )
+    names = t.species.sparkSession.createDataFrame([(e,) for e in ELEMENTS], "element STRING")
+    return names.join(F.broadcast(est), "element", "left").select(
+        "element", F.coalesce(F.col("popularity_estimate"), F.lit(0)).cast("double").alias("popularity_estimate")
+    )
+
+
 REPORTS = {
     "player_segments": player_segments,
     "element_popularity": element_popularity,
