@@ -8,9 +8,11 @@ until every new one is complete, and tables changed together appear together.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tamerlake.operators import ratings
 from tamerlake.operators import requests as rq
+from tamerlake.schema import RATING_TABLES
 from tamerlake.sources.lake import Lake
 
 
@@ -68,5 +70,16 @@ def dedupe_ratings(lake: Lake) -> DataFrame:
         for entity, table in (("player", "player_ratings"), ("guild", "guild_ratings"))
     }
     updated = lake.publish(replace=paths, note="deduplicated ratings", expect_version=snap.version)
-    t2 = lake.tables(updated)
-    return ratings.dedupe_rating_months(t2)
+    stored = [
+        lake.read(table, updated).select(
+            F.lit(entity).alias("entity"),
+            F.col(key).alias("entity_id"),
+            "year",
+            "month",
+            "id",
+            "monthly_rating",
+            "all_time_rating",
+        )
+        for entity, (table, key) in RATING_TABLES.items()
+    ]
+    return stored[0].unionByName(stored[1])
