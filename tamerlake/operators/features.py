@@ -94,7 +94,11 @@ def top_rated_guilds(guild_ratings: DataFrame, k: int = 10) -> DataFrame:
     ``orderBy`` plans as a top-k (TakeOrderedAndProject): each task keeps k
     rows, so no global sort happens.
     """
-    latest = latest_ratings(guild_ratings, "g_id")
+    return top_of_latest(latest_ratings(guild_ratings, "g_id"), k)
+
+
+def top_of_latest(latest: DataFrame, k: int = 10) -> DataFrame:
+    """The k best of the guilds' latest rows, numbered ``place`` 1..k."""
     top = latest.orderBy(
         F.col("all_time_rating").desc(), F.col("monthly_rating").desc(), F.col("g_id").asc()
     ).limit(k)

@@ -25,6 +25,42 @@ from tamerlake.operators import features
 from tamerlake.sources.tables import GameTables
 
 
+# ---------------------------------------------------------------- shared features
+def active_months_of(t: GameTables) -> DataFrame:
+    return t.feature("active_months", lambda: features.active_months(t.player, t.player_ratings))
+
+
+def species_pair_counts(t: GameTables) -> DataFrame:
+    """Used species-player pairs per species id: (l_id, pairs)."""
+    return t.feature(
+        "species_pair_counts",
+        lambda: features.used_pairs(t.owned_monsters).groupBy("l_id").agg(
+            F.count(F.lit(1)).alias("pairs")
+        ),
+    )
+
+
+def guild_latest_ratings(t: GameTables) -> DataFrame:
+    return t.feature("guild_latest_ratings", lambda: features.latest_ratings(t.guild_ratings, "g_id"))
+
+
+def member_counts_of(t: GameTables) -> DataFrame:
+    return t.feature("member_counts", lambda: features.member_counts(t.player))
+
+
+def rating_row_counts_of(t: GameTables) -> DataFrame:
+    return t.feature("rating_row_counts", lambda: features.rating_row_counts(t.player, t.player_ratings))
+
+
+SHARED_FEATURES = {
+    "active_months": active_months_of,
+    "species_pair_counts": species_pair_counts,
+    "guild_latest_ratings": guild_latest_ratings,
+    "member_counts": member_counts_of,
+    "rating_row_counts": rating_row_counts_of,
+}
+
+
 # --------------------------------------------------------------------------- R1
 def _rare_copies(t: GameTables, rarity: int = 5) -> DataFrame:
     """Owned copies of top-rarity species per owner, duplicates counted."""
@@ -39,7 +75,7 @@ def _rare_copies(t: GameTables, rarity: int = 5) -> DataFrame:
 
 def segment_frame(t: GameTables, per_active_month: bool = False) -> DataFrame:
     """Every player row with its active months, rare copies and segment label."""
-    active = features.active_months(t.player, t.player_ratings)
+    active = active_months_of(t)
     rare = _rare_copies(t)
     p = (
         t.player.join(active, F.col("id") == active["p_id"], "left")
@@ -91,9 +127,7 @@ def player_segments_per_month(t: GameTables) -> DataFrame:
 # --------------------------------------------------------------------------- R2
 def element_popularity(t: GameTables) -> DataFrame:
     """Used species-player pairs per element; always the eight elements, zeros included."""
-    per_species = features.used_pairs(t.owned_monsters).groupBy("l_id").agg(
-        F.count(F.lit(1)).alias("pairs")
-    )
+    per_species = species_pair_counts(t)
     elements = t.species.select(
         F.col("id").alias("l_id"),
         F.explode(F.array_distinct(F.array("element1", "element2"))).alias("element"),
@@ -123,7 +157,7 @@ def incomplete_battle_rate(t: GameTables, truncate: bool = True) -> DataFrame:
     A player with no active month counts as one month.  With ``truncate`` each
     player's quotient is truncated toward zero first, as integer division does.
     """
-    active = features.active_months(t.player, t.player_ratings)
+    active = active_months_of(t)
     p = t.player.select("id", "total_battles", "wins", "losses").join(
         active, F.col("id") == active["p_id"], "left"
     )
@@ -150,8 +184,8 @@ def incomplete_battle_rate(t: GameTables, truncate: bool = True) -> DataFrame:
 # --------------------------------------------------------------------------- R4
 def monster_popularity(t: GameTables) -> DataFrame:
     """Species ranked by distinct players keeping them in the team or favourites."""
-    per_species = features.used_pairs(t.owned_monsters).groupBy("l_id").agg(
-        F.count(F.lit(1)).cast("int").alias("popularity_count")
+    per_species = species_pair_counts(t).select(
+        "l_id", F.col("pairs").cast("int").alias("popularity_count")
     )
     return (
         t.species.select("id", "name", "rarity")
@@ -233,10 +267,8 @@ def tier(size: str = "size", rating: str = "rating"):
 
 def guild_tiers(t: GameTables) -> DataFrame:
     """Size band and skill tier of each guild with members and a real leader."""
-    counts = features.member_counts(t.player)
-    latest = features.latest_ratings(t.guild_ratings, "g_id").select(
-        "g_id", F.col("all_time_rating").alias("rating")
-    )
+    counts = member_counts_of(t)
+    latest = guild_latest_ratings(t).select("g_id", F.col("all_time_rating").alias("rating"))
     leaders = t.player.select(
         F.col("id").alias("leader_id"),
         F.col("playername").alias("leader_name"),
@@ -264,7 +296,7 @@ def guild_tiers(t: GameTables) -> DataFrame:
 # --------------------------------------------------------------------------- R7
 def country_retention(t: GameTables) -> DataFrame:
     """Mean active months per player, by country, over players active at least once."""
-    active = features.active_months(t.player, t.player_ratings)
+    active = active_months_of(t)
     return (
         t.player.select(F.col("id").alias("p_id"), "country_code")
         .join(active, "p_id")
@@ -331,7 +363,7 @@ def top_guild_countries(t: GameTables, k: int = 10) -> DataFrame:
     A g_id in the top ten that is no guild, or has no members, still takes its
     place but yields no row.
     """
-    top = features.top_rated_guilds(t.guild_ratings, k)  # at most k rows
+    top = features.top_of_latest(guild_latest_ratings(t), k)  # at most k rows
     members = t.player.select(F.col("guild").alias("g_id"), "country_code").join(
         F.broadcast(top.select("g_id")), "g_id", "left_semi"
     )
@@ -370,7 +402,7 @@ def guild_veteranness(t: GameTables, truncate: bool = True) -> DataFrame:
     With ``truncate`` each member's tenure is whole years; never-rated members
     are left out of the mean.
     """
-    n = features.rating_row_counts(t.player, t.player_ratings)
+    n = rating_row_counts_of(t)
     tenure = F.expr("n_ratings div 12") if truncate else F.col("n_ratings").cast("double") / 12
     members = (
         t.player.select(F.col("id").alias("p_id"), F.col("guild").alias("g_id"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tamerlake.operators.reports import REPORTS
+from tamerlake.operators.reports import REPORTS, SHARED_FEATURES
 from tamerlake.schema import REPORT_SCHEMAS
 from tamerlake.sources.catalog import conform
 from tamerlake.sources.tables import GameTables
@@ -15,18 +16,37 @@ from tamerlake.sources.tables import GameTables
 log = logging.getLogger(__name__)
 
 
+def share_features(t: GameTables, folder: str) -> GameTables:
+    """Compute the features several reports need once, store and reuse them.
+
+    Active months (three reports), species pair counts (two), latest guild
+    ratings (two), member counts and rating-row counts are each one row per
+    entity, far smaller than the rating and inventory tables they scan, so
+    writing them once saves a scan and a shuffle of those tables per reuse.
+    """
+    spark = t.player.sparkSession
+    stored = {}
+    for name, build in SHARED_FEATURES.items():
+        path = f"{folder}/{name}"
+        build(t).write.mode("errorifexists").parquet(path)
+        stored[name] = spark.read.parquet(path)
+    return t.with_features(**stored)
+
+
 def run_all_reports(
     t: GameTables, out_root: str, mode: str = "append", strict: bool = True
 ) -> DataFrame:
     """Store every report under ``out_root/<report>`` and return (report, n_rows).
 
-    All reports read the same table snapshot ``t``.  Rows are counted while
+    All reports read the same table snapshot ``t`` and the features shared
+    between them are computed once (``share_features``).  Rows are counted while
     they are written (an ``Observation`` on the write), so no report is
     computed twice.  ``append`` adds another copy on a rerun and ``overwrite``
     replaces it.  A failing report does not stop the others; with ``strict``
     the failures are raised once every other report is stored.
     """
     spark = t.player.sparkSession
+    t = share_features(t, f"{out_root.rstrip('/')}/_features/{uuid.uuid4().hex}")
     counts: list[tuple[str, int | None]] = []
     failures: dict[str, Exception] = {}
     for name, build in REPORTS.items():

@@ -7,7 +7,8 @@ report does not use and pushes its filters into the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +34,23 @@ class GameTables:
     owned_monsters: DataFrame
     player_ratings: DataFrame
     guild_ratings: DataFrame
+    # Per-entity features already computed for this snapshot, by name.
+    features: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def with_tables(self, **changes: DataFrame) -> "GameTables":
-        """A new snapshot with some tables replaced."""
-        return replace(self, **changes)
+        """A new snapshot with some tables replaced (and no stored features)."""
+        return replace(self, features={}, **changes)
+
+    def with_features(self, **computed: DataFrame) -> "GameTables":
+        """The same snapshot with some features already computed."""
+        return replace(self, features={**self.features, **computed})
+
+    def feature(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A stored feature of this snapshot, or ``build()`` when none is stored."""
+        return self.features[name] if name in self.features else build()
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "features"}
 
 
 def load_tables(spark: SparkSession, root: str) -> GameTables:

@@ -213,3 +213,18 @@ def test_report_filters_reach_the_scan(spark):
     t = load_tables(spark, sf_dir("sf0.001"))
     plan = _plan(ratings.roll_ratings_forward(t))
     assert "PushedFilters: [IsNotNull(year), IsNotNull(month), EqualTo(year,2021), EqualTo(month,9)]" in plan
+
+
+def test_stored_reports_equal_standalone_reports(spark):
+    from conftest import assert_same_row_lists
+    from tamerlake.schema import REPORT_SCHEMAS
+    from tamerlake.sources.catalog import conform
+
+    t = load_tables(spark, sf_dir("odd"))
+    out = _work("reports-")
+    counts = dict(reporting.run_all_reports(t, out).collect())
+    for name, build in reports.REPORTS.items():
+        stored = spark.read.parquet(f"{out}/{name}").collect()
+        alone = conform(build(t), REPORT_SCHEMAS[name]).collect()
+        assert counts[name] == len(alone)
+        assert_same_row_lists([tuple(r) for r in stored], [tuple(r) for r in alone])
