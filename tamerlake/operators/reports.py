@@ -421,6 +421,44 @@ def guild_veteranness(t: GameTables, truncate: bool = True) -> DataFrame:
     )
 
 
+# -------------------------------------------------------------- activity
+def monthly_active_players(t: GameTables) -> DataFrame:
+    """Per rating month (as stored): known players rated, active, and their mean rating.
+
+    rated_players counts distinct known players with any row that month,
+    active_players those with a row whose monthly_rating > 0, and
+    avg_active_rating is the mean monthly_rating over the active rows.
+    Distinct players are counted after a (year, month, p_id) aggregate, so a
+    month's rows are spread over the shuffle by player, not held in one task.
+    """
+    known = t.player.select(F.col("id").alias("p_id"))
+    rows = t.player_ratings.select("p_id", "year", "month", "monthly_rating").join(known, "p_id", "left_semi")
+    per_player = rows.groupBy("year", "month", "p_id").agg(
+        F.max(F.col("monthly_rating") > 0).alias("active"),
+        F.sum(F.when(F.col("monthly_rating") > 0, F.col("monthly_rating").cast("long"))).alias("active_sum"),
+        F.count(F.when(F.col("monthly_rating") > 0, F.lit(1))).alias("active_rows"),
+    )
+    return (
+        per_player.groupBy("year", "month")
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("rated_players"),
+            F.count(F.when(F.col("active"), F.lit(1))).cast("int").alias("active_players"),
+            (F.sum("active_sum").cast("double") / F.sum("active_rows")).alias("avg_active_rating"),
+        )
+        .orderBy("year", "month")
+    )
+
+
+def guild_tier_counts(t: GameTables) -> DataFrame:
+    """Number of guilds in each size band and tier of the guild_tiers report."""
+    return (
+        guild_tiers(t)
+        .groupBy("size", "classification")
+        .agg(F.count(F.lit(1)).cast("int").alias("guilds"))
+        .orderBy("size", "classification")
+    )
+
+
 # ------------------------------------------------------------ approximate
 def monster_popularity_approx(t: GameTables, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct players per used species (HyperLogLog++).

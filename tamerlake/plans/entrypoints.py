@@ -295,6 +295,14 @@ def dedupe_rating_months(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.dedupe_ratings(_lake(spark, root, "dedupe_rating_months"))
 
 
+def monthly_active_players(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_active_players(load_tables(spark, root))
+
+
+def guild_tier_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.guild_tier_counts(load_tables(spark, root))
+
+
 # --------------------------------------------------------------- approximate
 def monster_popularity_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.monster_popularity_approx(load_tables(spark, root))
