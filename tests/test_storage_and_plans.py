@@ -228,3 +228,16 @@ def test_stored_reports_equal_standalone_reports(spark):
         alone = conform(build(t), REPORT_SCHEMAS[name]).collect()
         assert counts[name] == len(alone)
         assert_same_row_lists([tuple(r) for r in stored], [tuple(r) for r in alone])
+
+
+def test_manifest_checkpoints_keep_state_and_notes(spark, monkeypatch):
+    from tamerlake.sources import lake as lake_module
+
+    monkeypatch.setattr(lake_module, "CHECKPOINT_EVERY", 3)
+    lake = Lake.create(spark, _work("lake-") + "/lake")
+    for i in range(7):
+        lake.publish(replace={f"t{i % 2}": [lake.write(f"t{i % 2}", spark.range(i + 1))]}, note=f"step {i}")
+    snap = lake.snapshot()
+    assert snap.version == 7
+    assert lake.read("t0").count() == 7 and lake.read("t1").count() == 6
+    assert {f"step {i}" for i in range(7)} <= lake.notes()
