@@ -27,7 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamerlake.functions.expressions import valid_country_code
+from tamerlake.operators.deletes import delete_rows
+from tamerlake.schema import BASE_SCHEMAS
 from tamerlake.session import checkpoint_dir
+from tamerlake.sources.tables import GameTables
 
 COUNTERS = ("coins", "rolls", "wins", "losses", "total_battles")
 SIGNUP_KEYS = ("id", "playername", "email")
@@ -250,22 +253,26 @@ def delete_guilds(
     Members of a deleted guild keep their row with guild set to NULL.
     """
     outcomes, deleted_ids = settle_guild_deletions(guild, guild_ratings, deletions)
-    gone = deleted_ids.select(F.col("g_id").alias("id"))
-    new_guild = guild.join(gone, "id", "left_anti")
-    flagged = player.join(
-        deleted_ids.select(F.col("g_id").alias("guild"), F.lit(True).alias("_gone")), "guild", "left"
-    )
-    new_player = flagged.select(
-        *[
-            F.when(F.col("_gone"), F.lit(None).cast("long")).otherwise(F.col("guild")).alias("guild")
-            if c == "guild"
-            else F.col(c)
-            for c in player.columns
-        ]
+    _, new_guild, new_player = _delete(
+        "guild", deleted_ids.select(F.col("g_id").alias("id")),
+        guild=guild, guild_ratings=guild_ratings, player=player,
     )
     return outcomes, new_guild, new_player
 
 
+def _delete(table: str, ids: DataFrame, **given: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Run ``delete_rows`` on the tables given; tables not given are empty."""
+    spark = ids.sparkSession
+    frames = {
+        name: given.get(name, spark.createDataFrame([], ddl)) for name, ddl in BASE_SCHEMAS.items()
+    }
+    deleted, _, after = delete_rows(GameTables(**frames), table, ids)
+    tables = after.as_dict()
+    if table == "guild":
+        return deleted, tables["guild"], tables["player"]
+    return deleted, tables["player"], tables["owned_monsters"]
+
+
 # --------------------------------------------------------------------- closures
 def settle_account_closures(
     player: DataFrame, guild: DataFrame, player_ratings: DataFrame, closures: DataFrame
@@ -297,6 +304,8 @@ def close_accounts(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply closures: (outcomes, new player table, new inventory table)."""
     outcomes, removed = settle_account_closures(player, guild, player_ratings, closures)
-    new_player = player.join(removed.select(F.col("p_id").alias("id")), "id", "left_anti")
-    new_owned = owned_monsters.join(removed, "p_id", "left_anti").select(*owned_monsters.columns)
+    _, new_player, new_owned = _delete(
+        "player", removed.select(F.col("p_id").alias("id")),
+        player=player, guild=guild, player_ratings=player_ratings, owned_monsters=owned_monsters,
+    )
     return outcomes, new_player, new_owned

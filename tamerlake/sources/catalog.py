@@ -36,13 +36,39 @@ def insert_select_table(df: DataFrame, report: str, table: str, mode: str = "app
     conform(df, REPORT_SCHEMAS[report]).write.mode(mode).saveAsTable(table)
 
 
-def insert_values(spark: SparkSession, rows: list[dict], table_ddl: str, defaults: dict) -> DataFrame:
+# Column defaults of the base tables: counters start at 0, flags at false.
+COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
+    "player": {"coins": 0, "rolls": 0, "wins": 0, "losses": 0, "total_battles": 0, "guild": None},
+    "owned_monsters": {"in_team": False, "fav": False},
+}
+
+
+def with_defaults(df: DataFrame, table: str) -> DataFrame:
+    """Complete ``df`` to ``table``'s columns: omitted columns take their default.
+
+    Only absent columns are filled; an explicit NULL in a present column stays
+    NULL (and remains a not-null violation).  Columns come out in the table's
+    declared order and types.
+    """
+    schema = struct_type(BASE_SCHEMAS[table])
+    defaults = COLUMN_DEFAULTS.get(table, {})
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def insert_values(spark: SparkSession, rows: list[dict], table: str) -> DataFrame:
     """Rows given with a partial column list, completed with column defaults.
 
     A column missing from a row takes its default; an explicit None stays NULL.
     """
-    schema = struct_type(table_ddl)
-    full = [tuple(r.get(f.name, defaults.get(f.name)) for f in schema.fields) for r in rows]
+    schema = struct_type(BASE_SCHEMAS[table])
+    defaults = COLUMN_DEFAULTS.get(table, {})
+    full = [tuple(r[f.name] if f.name in r else defaults.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(full, schema)
 
 

@@ -241,3 +241,30 @@ def test_manifest_checkpoints_keep_state_and_notes(spark, monkeypatch):
     assert snap.version == 7
     assert lake.read("t0").count() == 7 and lake.read("t1").count() == 6
     assert {f"step {i}" for i in range(7)} <= lake.notes()
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    from tamerlake.sources.catalog import insert_values, with_defaults
+
+    # Made-up inventory rows: one omits both flags, one sets fav to NULL explicitly.
+    rows = insert_values(spark, [{"id": 1, "l_id": 7, "p_id": 3}, {"id": 2, "l_id": 7, "p_id": 3, "fav": None}],
+                         "owned_monsters")
+    assert [tuple(r) for r in rows.orderBy("id").collect()] == [(1, 7, 3, False, False), (2, 7, 3, False, None)]
+    partial = spark.createDataFrame([(5, "p5", "p5@x", "KOR")], "id BIGINT, playername STRING, email STRING, country_code STRING")
+    full = with_defaults(partial, "player").first()
+    assert (full["coins"], full["total_battles"], full["guild"]) == (0, 0, None)
+
+
+def test_delete_rows_restrict_cascade_and_set_null(spark):
+    from tamerlake.operators.deletes import delete_rows
+
+    t = game(spark)
+    ids = spark.createDataFrame([(3,), (7,), (99,)], "id BIGINT")
+    deleted, refused, after = delete_rows(t, "player", ids)
+    # Player 3 leads guild 20 and player 7 leads guild 30: both refused.
+    assert sorted(r["id"] for r in refused.collect()) == [3, 7]
+    assert deleted.count() == 0 and after.player.count() == 7
+    gone, refused, after = delete_rows(t, "guild", spark.createDataFrame([(30,), (10,)], "id BIGINT"))
+    assert [r["id"] for r in refused.collect()] == [10]
+    assert [r["id"] for r in gone.collect()] == [30]
+    assert {r["id"]: r["guild"] for r in after.player.collect()}[7] is None
