@@ -65,9 +65,16 @@ def dedupe_ratings(lake: Lake) -> DataFrame:
     snap = lake.snapshot()
     t = lake.tables(snap)
     deduped = ratings.dedupe_rating_months(t)
+    # Rows are written month by month within each file, so a later filter on
+    # (year, month) skips most Parquet row groups by their statistics.
     paths = {
-        table: [lake.write(table, ratings.deduplicated_history(deduped, entity))]
-        for entity, table in (("player", "player_ratings"), ("guild", "guild_ratings"))
+        table: [
+            lake.write(
+                table,
+                ratings.deduplicated_history(deduped, entity).sortWithinPartitions("year", "month", key),
+            )
+        ]
+        for entity, (table, key) in RATING_TABLES.items()
     }
     updated = lake.publish(replace=paths, note="deduplicated ratings", expect_version=snap.version)
     stored = [

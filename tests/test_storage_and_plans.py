@@ -268,3 +268,31 @@ def test_delete_rows_restrict_cascade_and_set_null(spark):
     assert [r["id"] for r in refused.collect()] == [10]
     assert [r["id"] for r in gone.collect()] == [30]
     assert {r["id"]: r["guild"] for r in after.player.collect()}[7] is None
+
+
+def test_changed_tables_are_published_together(spark):
+    from tamerlake.plans import maintenance
+    from tamerlake.sources.tables import load_requests
+
+    root = sf_dir("sf0.01")
+    lake = open_lake_from_files(spark, _work("delete-") + "/lake", root)
+    before = lake.snapshot()
+    outcomes = maintenance.apply_deletions(lake, load_requests(spark, root, "guild_deletions")).collect()
+    after = lake.snapshot()
+    assert after.version == before.version + 1
+    assert after.paths["guild"] != before.paths["guild"] and after.paths["player"] != before.paths["player"]
+    deleted = {r["seq"] for r in outcomes if r["ok"]}
+    assert lake.read("guild").count() < load_tables(spark, root).guild.count() or not deleted
+    # The old snapshot stays readable after the change.
+    assert lake.read("player", before).count() == lake.read("player").count()
+
+
+def test_command_line_lists_and_runs(spark, capsys):
+    from tamerlake.__main__ import jobs, main
+
+    assert {"guild_tiers", "monthly_close", "check_unique"} <= set(jobs())
+    main(["list"])
+    assert "guild_tiers" in capsys.readouterr().out
+    out = _work("cli-") + "/tiers"
+    main(["run", "guild_tiers", "--tables", sf_dir("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() == reports.guild_tiers(load_tables(spark, sf_dir("sf0.001"))).count()
