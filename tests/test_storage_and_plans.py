@@ -296,3 +296,64 @@ def test_command_line_lists_and_runs(spark, capsys):
     out = _work("cli-") + "/tiers"
     main(["run", "guild_tiers", "--tables", sf_dir("sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() == reports.guild_tiers(load_tables(spark, sf_dir("sf0.001"))).count()
+
+
+def _python_rows(df):
+    return [r.asDict() for r in df.collect()]
+
+
+def _half_up(x):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return int((Decimal(x) * Decimal("1.1")).quantize(Decimal("1"), rounding=ROUND_HALF_UP))
+
+
+def test_update_rows_equal_roll_plus_seed_brute_force(spark):
+    from collections import Counter
+
+    t = load_tables(spark, sf_dir("odd"))
+    got = Counter(
+        (r["entity"], r["entity_id"], r["year"], r["month"], r["monthly_rating"], r["all_time_rating"])
+        for r in ratings.update_monthly_ratings(t).collect()
+    )
+    want = Counter()
+    for entity, table, key, owners in (
+        ("player", t.player_ratings, "p_id", t.player),
+        ("guild", t.guild_ratings, "g_id", t.guild),
+    ):
+        rows = _python_rows(table)
+        for r in rows:
+            if r["year"] == 2021 and r["month"] == 9:
+                want[(entity, r[key], 2021, 10, _half_up(r["monthly_rating"]), _half_up(r["all_time_rating"]))] += 1
+        rated = {r[key] for r in rows}
+        for o in _python_rows(owners):
+            if o["id"] not in rated:
+                want[(entity, o["id"], 2021, 10, 1000, 1000)] += 1
+    assert got == want
+
+
+def test_resumable_rows_brute_force(spark):
+    t = load_tables(spark, sf_dir("odd"))
+    got = {
+        (r["entity"], r["entity_id"]): (r["monthly_rating"], r["all_time_rating"])
+        for r in ratings.update_monthly_ratings_resumable(t).collect()
+    }
+    want = {}
+    for entity, table, key, owners in (
+        ("player", t.player_ratings, "p_id", t.player),
+        ("guild", t.guild_ratings, "g_id", t.guild),
+    ):
+        rows = _python_rows(table)
+        done = {r[key] for r in rows if (r["year"], r["month"]) == (2021, 10)}
+        newest = {}
+        for r in rows:
+            if (r["year"], r["month"]) == (2021, 9) and r[key] not in done:
+                if r[key] not in newest or r["id"] > newest[r[key]]["id"]:
+                    newest[r[key]] = r
+        for k, r in newest.items():
+            want[(entity, k)] = (_half_up(r["monthly_rating"]), _half_up(r["all_time_rating"]))
+        rated = {r[key] for r in rows}
+        for o in _python_rows(owners):
+            if o["id"] not in rated:
+                want[(entity, o["id"])] = (1000, 1000)
+    assert got == want
