@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,11 @@ def _outcomes(requests: DataFrame, accepted_seqs: DataFrame) -> DataFrame:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    """Checkpoint ``df``; it is cached meanwhile so the checkpoint write reuses it."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
 
 
 def _union_all(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
