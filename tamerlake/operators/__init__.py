@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame jobs: features, reports, lookups, checks and maintenance."""

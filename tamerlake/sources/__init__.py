@@ -1,0 +1 @@
+"""Typed table scans, the snapshot lake, catalog sinks and JDBC connectors."""

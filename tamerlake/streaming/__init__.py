@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep lake tables current as rows arrive."""
