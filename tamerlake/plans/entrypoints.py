@@ -23,8 +23,7 @@ from tamerlake.session import scratch_path
 from tamerlake.sources.catalog import insert_select, save_cohort_files
 from tamerlake.sources.lake import Lake, open_lake_from_files
 from tamerlake.sources.tables import load_requests, load_tables, table_path
-from tamerlake.streaming.latest_ratings import TABLE as LATEST_TABLE
-from tamerlake.streaming.latest_ratings import start_latest_ratings
+from tamerlake.streaming.latest_ratings import latest_table, start_latest_ratings
 from tamerlake.streaming.popularity import TABLE as POPULARITY_TABLE
 from tamerlake.streaming.popularity import start_monster_popularity
 from tamerlake.streaming.signups import OUTCOMES, start_register_players
@@ -318,7 +317,7 @@ def latest_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.create(spark, work + "/lake")
     source = stream_table(spark, exact_glob(table_path(root, "player_ratings")), "player_ratings")
     start_latest_ratings(source, lake, work + "/checkpoint", available_now=True).awaitTermination()
-    return lake.read(LATEST_TABLE).select(
+    return latest_table(lake).read().select(
         "id", "p_id", "month", "year", "monthly_rating", "all_time_rating"
     )
 

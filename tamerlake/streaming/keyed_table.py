@@ -1,79 +1,55 @@
-"""A keyed table in the lake that micro-batches upsert into, bucket by bucket.
-
-Rows are spread over ``buckets`` folders by a hash of the key.  An upsert
-rewrites only the buckets its rows touch: it reads their current rows, merges
-them with the batch, writes the merged buckets to a fresh folder and publishes
-the new bucket list in one manifest version.  Untouched buckets are not read.
+"""A keyed table in the lake that micro-batches upsert into.
+
+The merge rule of the table (for the rating stream: keep the newest row per
+key) is order-free and idempotent, so an upsert only has to *append* the
+batch, already reduced to one row per key, as a new delta folder.  Reading
+the table applies the same merge over the base folder and the deltas; it is a
+partial aggregate, so the deltas cost little.  Every ``compact_every``
+upserts the deltas are folded into a new base, so writes stay proportional to
+the batch most of the time and the table is rewritten only now and then.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tamerlake.sources.lake import Lake
 
-_BUCKET = re.compile(r"bucket=(\d+)/?$")
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
 
 class KeyedTable:
-    def __init__(self, lake: Lake, name: str, key: str, buckets: int = 64):
+    def __init__(
+        self,
+        lake: Lake,
+        name: str,
+        merge: Callable[[DataFrame], DataFrame],
+        compact_every: int = 16,
+    ):
         self.lake = lake
         self.name = name
-        self.key = key
-        self.buckets = buckets
-
-    def bucket_paths(self) -> dict[int, str]:
-        paths = self.lake.snapshot().paths.get(self.name, [])
-        return {int(_BUCKET.search(p).group(1)): p for p in paths}
+        self.merge = merge
+        self.compact_every = compact_every
 
     def read(self) -> DataFrame:
-        return self.lake.read(self.name)
+        """The table's current rows: one per key after merging base and deltas."""
+        return self.merge(self.lake.read(self.name))
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        note: str,
-    ) -> bool:
-        """Merge ``rows`` into the table; ``merge`` reduces old + new rows to one per key.
+    def upsert(self, rows: DataFrame, note: str) -> bool:
+        """Merge ``rows`` into the table.
 
-        Returns False, changing nothing, when a version with ``note`` is already
-        the newest one (the same micro-batch replayed after a restart).
+        Returns False, changing nothing, when the newest published version
+        already carries ``note`` (the same micro-batch replayed after a restart).
         """
         snap = self.lake.snapshot()
         if note in snap.notes:
             return False
-        spark = rows.sparkSession
-        tagged = rows.withColumn("bucket", bucket_of(self.key, self.buckets))
-        # One small row per touched bucket: bounded by the bucket count.
-        touched = sorted(r["bucket"] for r in tagged.select("bucket").distinct().collect())
-        if not touched:
-            return False
-        current = {
-            int(_BUCKET.search(p).group(1)): p for p in snap.paths.get(self.name, [])
-        }
-        old_paths = [current[b] for b in touched if b in current]
-        combined = tagged.drop("bucket")
-        if old_paths:
-            old = spark.read.schema(combined.schema).parquet(*old_paths)
-            combined = old.unionByName(combined)
-        merged = merge(combined).withColumn("bucket", bucket_of(self.key, self.buckets))
-        folder = self.lake.write(self.name, merged, partition_by=["bucket"])
-        new_paths = dict(current)
-        for b in touched:
-            new_paths[b] = f"{folder}/bucket={b}"
-        # A touched bucket whose merge kept rows always has a folder; keep order stable.
-        self.lake.publish(
-            replace={self.name: [new_paths[b] for b in sorted(new_paths)]},
-            note=note,
-            expect_version=snap.version,
-        )
+        delta = self.lake.write(self.name, self.merge(rows))
+        current = snap.paths.get(self.name, [])
+        if len(current) + 1 >= self.compact_every:
+            everything = rows.sparkSession.read.parquet(*current, delta)
+            base = self.lake.write(self.name, self.merge(everything))
+            self.lake.publish(replace={self.name: [base]}, note=note, expect_version=snap.version)
+        else:
+            self.lake.publish(append={self.name: [delta]}, note=note, expect_version=snap.version)
         return True

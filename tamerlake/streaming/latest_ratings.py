@@ -1,11 +1,11 @@
 """Keep each player's newest rating row current as rating rows stream in.
 
 The keyed table *is* the state: each micro-batch is reduced to its newest row
-per player, then merged into the touched buckets with the same ``max`` rule.
-``max`` is order-free and idempotent, so any arrival order or batching gives
-the same table, and a micro-batch replayed after a restart changes nothing.
-Progress is tracked by the stream's checkpoint; the lake records which batch
-each published version came from.
+per player and appended; reads and periodic compactions apply the same
+``max`` rule.  ``max`` is order-free and idempotent, so any arrival order or
+batching gives the same table, and a micro-batch replayed after a restart
+changes nothing.  Progress is tracked by the stream's checkpoint; the lake
+records which batch each published version came from.
 """
 
 from __future__ import annotations
@@ -24,19 +24,24 @@ def _merge(rows: DataFrame) -> DataFrame:
     return latest_ratings(rows, "p_id")
 
 
+def latest_table(lake: Lake, compact_every: int = 16) -> KeyedTable:
+    """The keyed table ``latest_player_ratings`` of a lake."""
+    return KeyedTable(lake, TABLE, _merge, compact_every)
+
+
 def start_latest_ratings(
     ratings_stream: DataFrame,
     lake: Lake,
     checkpoint: str,
-    buckets: int = 64,
+    compact_every: int = 16,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start upserting the newest row per p_id into the lake table ``latest_player_ratings``."""
-    table = KeyedTable(lake, TABLE, "p_id", buckets)
+    table = latest_table(lake, compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_merge(batch), _merge, note=f"{TABLE} batch {batch_id}")
+        table.upsert(batch, note=f"{TABLE} batch {batch_id}")
 
     writer = ratings_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
