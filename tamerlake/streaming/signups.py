@@ -24,7 +24,11 @@ def start_register_players(
     checkpoint: str,
     available_now: bool = False,
     processing_time: str | None = None,
+    max_folders: int = 16,
 ) -> StreamingQuery:
+    """Start settling sign-ups per micro-batch; appended folders are folded
+    together once a table has more than ``max_folders``."""
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         note = f"{OUTCOMES} batch {batch_id}"
         snap = lake.snapshot()
@@ -35,7 +39,10 @@ def start_register_players(
         added = lake.write("player", rq.apply_defaults(accepted).drop("seq"))
         decided = lake.write(OUTCOMES, outcomes)
         lake.publish(
-            append={"player": [added], OUTCOMES: [decided]},
+            replace={
+                "player": lake.extended("player", added, snap, max_folders),
+                OUTCOMES: lake.extended(OUTCOMES, decided, snap, max_folders),
+            },
             note=note,
             expect_version=snap.version,
         )
