@@ -19,7 +19,6 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming state (seen species-player pairs, running counts) lives in
     # RocksDB on local disk instead of the executor heap, with changelog
     # checkpoints so each micro-batch uploads only what changed.
