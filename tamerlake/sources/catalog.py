@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamerlake.schema import BASE_SCHEMAS, COHORT_SCHEMA, REPORT_SCHEMAS, struct_type
+from tamerlake.sources.tables import GameTables
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
@@ -72,6 +73,34 @@ def insert_values(spark: SparkSession, rows: list[dict], table: str) -> DataFram
     return spark.createDataFrame(full, schema)
 
 
+# Tables keyed by player id, and the column holding it.
+PLAYER_KEYED: dict[str, str] = {"player": "id", "player_ratings": "p_id", "owned_monsters": "p_id"}
+
+
+def store_bucketed(t: GameTables, database: str, buckets: int) -> None:
+    """Save the six base tables as catalog tables, the player-keyed ones bucketed.
+
+    ``player``, ``player_ratings`` and ``owned_monsters`` are bucketed and
+    sorted on the player id with the same bucket count, so the reports' joins
+    and aggregations on the player key read co-located buckets instead of
+    shuffling the largest tables.  Pick ``buckets`` so one bucket of the
+    largest table is a few hundred MB.
+    """
+    spark = t.player.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, df in t.as_dict().items():
+        writer = df.write.mode("errorifexists").format("parquet")
+        if name in PLAYER_KEYED:
+            key = PLAYER_KEYED[name]
+            writer = writer.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(f"{database}.{name}")
+
+
+def load_catalog_tables(spark: SparkSession, database: str) -> GameTables:
+    """The six base tables of a catalog database (bucketing kept)."""
+    return GameTables(**{name: spark.table(f"{database}.{name}") for name in BASE_SCHEMAS})
+
+
 def reset_tables(spark: SparkSession, database: str) -> None:
     """Drop and recreate ``database`` with the six base and ten result tables."""
     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

@@ -357,3 +357,24 @@ def test_resumable_rows_brute_force(spark):
             if o["id"] not in rated:
                 want[(entity, o["id"])] = (1000, 1000)
     assert got == want
+
+
+def test_bucketed_tables_join_on_player_id_without_shuffles(spark):
+    from tamerlake.sources.catalog import load_catalog_tables, store_bucketed
+
+    t = load_tables(spark, sf_dir("sf0.001"))
+    db = f"bucketed_{uuid.uuid4().hex[:8]}"
+    store_bucketed(t, db, 4)
+    b = load_catalog_tables(spark, db)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        from_files = _plan(features.active_months(t.player, t.player_ratings))
+        from_buckets = _plan(features.active_months(b.player, b.player_ratings))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning" in from_files
+    assert "Exchange hashpartitioning" not in from_buckets.split("== Physical Plan ==")[1]
+    assert sorted(map(tuple, features.active_months(b.player, b.player_ratings).collect())) == sorted(
+        map(tuple, features.active_months(t.player, t.player_ratings).collect())
+    )
