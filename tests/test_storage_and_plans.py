@@ -378,3 +378,13 @@ def test_bucketed_tables_join_on_player_id_without_shuffles(spark):
     assert sorted(map(tuple, features.active_months(b.player, b.player_ratings).collect())) == sorted(
         map(tuple, features.active_months(t.player, t.player_ratings).collect())
     )
+
+
+def test_number_rows_empty_and_many_partitions(spark):
+    empty = spark.createDataFrame([], "k BIGINT")
+    assert ids.number_rows(empty, ["k"], 41).count() == 0
+    spread = spark.range(0, 5000, numPartitions=13).selectExpr("id * 7 % 5000 AS k", "id % 2 AS g")
+    numbered = ids.number_rows(spread, ["k"], {0: 100, 1: 9000}, group="g").collect()
+    for g, start in ((0, 100), (1, 9000)):
+        rows = sorted((r["k"], r["id"]) for r in numbered if r["g"] == g)
+        assert [i for _, i in rows] == list(range(start + 1, start + 1 + len(rows)))
