@@ -2,6 +2,7 @@
 
     python -m tamerlake list
     python -m tamerlake run guild_tiers --tables /data/game --out /data/reports/guild_tiers
+    python -m tamerlake bucket --tables /data/game --database game --buckets 512
 
 ``--tables`` is the folder holding ``<table>.parquet`` for the base tables and
 request batches.  Without ``--out`` the first rows are shown.  Jobs that
@@ -16,6 +17,8 @@ import inspect
 
 from tamerlake.plans import entrypoints
 from tamerlake.session import build_session
+from tamerlake.sources.catalog import store_bucketed
+from tamerlake.sources.tables import load_tables
 
 
 def jobs() -> dict:
@@ -37,6 +40,12 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--mode", default="errorifexists", help="write mode for --out")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
+    bucket = sub.add_parser("bucket", help="store the base tables as bucketed catalog tables")
+    bucket.add_argument("--tables", required=True, help="folder with <table>.parquet files")
+    bucket.add_argument("--database", required=True)
+    bucket.add_argument("--buckets", type=int, required=True)
+    bucket.add_argument("--master")
+    bucket.add_argument("--conf", action="append", default=[])
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -45,6 +54,10 @@ def main(argv: list[str] | None = None) -> None:
             doc = (available[name].__doc__ or "").strip().splitlines()
             print(f"{name:36s} {doc[0] if doc else ''}")
         return
+    if args.command == "bucket":
+        spark = build_session(args.master, conf=dict(item.split("=", 1) for item in args.conf))
+        store_bucketed(load_tables(spark, args.tables), args.database, args.buckets)
+        return
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     conf = dict(item.split("=", 1) for item in args.conf)

@@ -296,6 +296,9 @@ def test_command_line_lists_and_runs(spark, capsys):
     out = _work("cli-") + "/tiers"
     main(["run", "guild_tiers", "--tables", sf_dir("sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() == reports.guild_tiers(load_tables(spark, sf_dir("sf0.001"))).count()
+    db = f"cli_{uuid.uuid4().hex[:8]}"
+    main(["bucket", "--tables", sf_dir("sf0.001"), "--database", db, "--buckets", "4"])
+    assert spark.table(f"{db}.player").count() == load_tables(spark, sf_dir("sf0.001")).player.count()
 
 
 def _python_rows(df):
