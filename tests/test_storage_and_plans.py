@@ -391,3 +391,16 @@ def test_number_rows_empty_and_many_partitions(spark):
     for g, start in ((0, 100), (1, 9000)):
         rows = sorted((r["k"], r["id"]) for r in numbered if r["g"] == g)
         assert [i for _, i in rows] == list(range(start + 1, start + 1 + len(rows)))
+
+
+def test_publish_skips_a_leftover_empty_version_folder(spark):
+    import os
+
+    root = _work("lake-") + "/lake"
+    lake = Lake.create(spark, root)
+    lake.publish(replace={"a": [lake.write("a", spark.range(2))]})
+    # A publication that stopped right after creating its folder.
+    os.makedirs(f"{root}/_manifest/version=2")
+    snap = lake.publish(replace={"a": [lake.write("a", spark.range(4))]})
+    assert snap.version == 3
+    assert lake.snapshot().version == 3 and lake.read("a").count() == 4
