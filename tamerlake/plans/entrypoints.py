@@ -47,31 +47,38 @@ def _stored_report(spark: SparkSession, name: str, df: DataFrame, result_table:
 
 # ------------------------------------------------------------------- features
 def active_months(spark: SparkSession, root: str) -> DataFrame:
+    """Active rating months of each known player."""
     t = load_tables(spark, root)
     return features.active_months(t.player, t.player_ratings)
 
 
 def used_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct species-player pairs with a copy in the team or favourited."""
     return features.used_pairs(load_tables(spark, root).owned_monsters)
 
 
 def member_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Players naming each guild id."""
     return features.member_counts(load_tables(spark, root).player)
 
 
 def top_rated_guilds(spark: SparkSession, root: str) -> DataFrame:
+    """The ten guild ids with the best latest rating row."""
     return features.top_rated_guilds(load_tables(spark, root).guild_ratings)
 
 
 def latest_player_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Newest rating row of every player id."""
     return features.latest_ratings(load_tables(spark, root).player_ratings, "p_id")
 
 
 def latest_guild_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Newest rating row of every guild id."""
     return features.latest_ratings(load_tables(spark, root).guild_ratings, "g_id")
 
 
 def recent_player_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's six newest rating rows, numbered newest first."""
     recent = features.recent_ratings(load_tables(spark, root).player_ratings, "p_id", 6)
     return recent.select(
         "p_id", F.col("rn").cast("int").alias("rn"), "id", "month", "year", "monthly_rating", "all_time_rating"
@@ -80,20 +87,24 @@ def recent_player_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------------- reports
 def player_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Whale / lucky / hoarder label of every player, stored typed."""
     return _stored_report(spark, "player_segments", reports.player_segments(load_tables(spark, root)), "player_segments")
 
 
 def player_segments_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """Segment labels judging rolls and coins per active month, stored typed."""
     t = load_tables(spark, root)
     return _stored_report(spark, "player_segments_per_month", reports.player_segments_per_month(t), "player_segments")
 
 
 def element_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Used species-player pairs per element, stored typed."""
     t = load_tables(spark, root)
     return _stored_report(spark, "element_popularity", reports.element_popularity(t), "element_popularity")
 
 
 def incomplete_battle_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Mean incomplete battles per active month (truncated per player), stored typed."""
     t = load_tables(spark, root)
     return _stored_report(
         spark, "incomplete_battle_rate", reports.incomplete_battle_rate(t), "incomplete_battle_rate"
@@ -101,6 +112,7 @@ def incomplete_battle_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incomplete_battle_rate_untruncated(spark: SparkSession, root: str) -> DataFrame:
+    """Mean incomplete battles per active month (exact), stored typed."""
     t = load_tables(spark, root)
     return _stored_report(
         spark,
@@ -111,41 +123,49 @@ def incomplete_battle_rate_untruncated(spark: SparkSession, root: str) -> DataFr
 
 
 def monster_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Species ranked by distinct players using them, stored typed."""
     t = load_tables(spark, root)
     return _stored_report(spark, "monster_popularity", reports.monster_popularity(t), "monster_popularity")
 
 
 def consistent_players(spark: SparkSession, root: str) -> DataFrame:
+    """Steady, strong North American players, stored typed."""
     t = load_tables(spark, root)
     return _stored_report(spark, "consistent_players", reports.consistent_players(t), "consistent_players")
 
 
 def guild_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Size band and tier of each guild with its leader, stored typed."""
     t = load_tables(spark, root)
     return _stored_report(spark, "guild_tiers", reports.guild_tiers(t), "guild_tiers")
 
 
 def country_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Mean active months per active player by country, stored typed."""
     t = load_tables(spark, root)
     return _stored_report(spark, "country_retention", reports.country_retention(t), "country_retention")
 
 
 def win_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Member win rates beside the guild's pooled rate, stored typed."""
     t = load_tables(spark, root)
     return _stored_report(spark, "win_rates", reports.win_rates(t), "win_rates")
 
 
 def top_guild_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Most common member country of the ten best guilds, stored typed."""
     t = load_tables(spark, root)
     return _stored_report(spark, "top_guild_countries", reports.top_guild_countries(t), "top_guild_countries")
 
 
 def guild_veteranness(spark: SparkSession, root: str) -> DataFrame:
+    """Mean whole years of rating history per member and guild, stored typed."""
     t = load_tables(spark, root)
     return _stored_report(spark, "guild_veteranness", reports.guild_veteranness(t), "guild_veteranness")
 
 
 def guild_veteranness_untruncated(spark: SparkSession, root: str) -> DataFrame:
+    """Mean fractional years of rating history per member and guild, stored typed."""
     t = load_tables(spark, root)
     return _stored_report(
         spark,
@@ -156,41 +176,49 @@ def guild_veteranness_untruncated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Store all ten reports from one snapshot; rows per report."""
     t = load_tables(spark, root)
     return reporting.run_all_reports(t, _workspace(spark, "run_all_reports") + "/results", mode="append")
 
 
 # ---------------------------------------------------------------- summaries
 def player_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One profile row per player: label, win rate, activity, latest rating."""
     return summaries.player_summary(load_tables(spark, root))
 
 
 def guild_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per guild: members, band, tier, pooled win rate, veteranness."""
     return summaries.guild_summary(load_tables(spark, root))
 
 
 # ------------------------------------------------------------------ lookups
 def guild_member_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Answer member-count lookups (-1 for unknown or empty guilds)."""
     t = load_tables(spark, root)
     return lookups.guild_member_counts(load_requests(spark, root, "lookup_requests"), t.player)
 
 
 def player_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Answer profile lookups with colon-separated records."""
     t = load_tables(spark, root)
     return lookups.player_profiles(load_requests(spark, root, "lookup_requests"), t.player)
 
 
 def rating_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Every rated player's latest all-time rating, best first."""
     t = load_tables(spark, root)
     return lookups.rating_leaderboard(t.player, t.player_ratings)
 
 
 def leaderboard_string(spark: SparkSession, root: str) -> DataFrame:
+    """The whole leaderboard folded into one name:rating: string."""
     t = load_tables(spark, root)
     return lookups.leaderboard_string(t.player, t.player_ratings)
 
 
 def extract_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Save the Korean players of the guild 'Squid Game' as a cohort table."""
     t = load_tables(spark, root)
     path = _workspace(spark, "extract_cohort") + "/squid_nation"
     save_cohort_files(lookups.extract_cohort(t), path)
@@ -199,76 +227,93 @@ def extract_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ data quality
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking a primary key or unique column."""
     return quality.check_unique(load_tables(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with NULL in a required column."""
     return quality.check_not_null(load_tables(spark, root))
 
 
 def check_domain(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside the declared sets and ranges."""
     return quality.check_domain(load_tables(spark, root))
 
 
 def check_length(spark: SparkSession, root: str) -> DataFrame:
+    """Country codes and tags over their length limits."""
     return quality.check_length(load_tables(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Child rows whose reference matches no parent."""
     return quality.check_foreign_keys(load_tables(spark, root))
 
 
 def check_invariants(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking the documented game rules."""
     return quality.check_invariants(load_tables(spark, root))
 
 
 def duplicate_rating_months(spark: SparkSession, root: str) -> DataFrame:
+    """Rating rows sharing an entity and month with another row."""
     return quality.duplicate_rating_months(load_tables(spark, root))
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All checks at once, with quarantined and clean copies written."""
     return quarantine(load_tables(spark, root), _workspace(spark, "data_quality_report"))
 
 
 # ------------------------------------------------------------- sign-up batch
 def invalid_signups(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ups whose country code fails the client's test."""
     return rq.invalid_signups(load_requests(spark, root, "player_signups"))
 
 
 def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ups as full player rows with default counters."""
     return rq.apply_defaults(load_requests(spark, root, "player_signups"))
 
 
 def register_players(spark: SparkSession, root: str) -> DataFrame:
+    """Apply sign-ups in call order; outcome per request."""
     lake = _lake(spark, root, "register_players")
     return maintenance.apply_signups(lake, load_requests(spark, root, "player_signups"))
 
 
 def rename_guilds(spark: SparkSession, root: str) -> DataFrame:
+    """Apply guild renames in call order; outcome per request."""
     lake = _lake(spark, root, "rename_guilds")
     return maintenance.apply_renames(lake, load_requests(spark, root, "guild_renames"))
 
 
 def delete_guilds(spark: SparkSession, root: str) -> DataFrame:
+    """Apply guild deletions in call order; outcome per request."""
     lake = _lake(spark, root, "delete_guilds")
     return maintenance.apply_deletions(lake, load_requests(spark, root, "guild_deletions"))
 
 
 def close_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Apply account closures in call order; outcome per request."""
     lake = _lake(spark, root, "close_accounts")
     return maintenance.apply_closures(lake, load_requests(spark, root, "account_closures"))
 
 
 # ------------------------------------------------------------------ ratings
 def roll_ratings_forward(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's rating rows from the source month, ratings x 1.1."""
     return ratings.roll_ratings_forward(load_tables(spark, root))
 
 
 def seed_new_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """First 1000 / 1000 rows for never-rated players and guilds."""
     return ratings.seed_new_ratings(load_tables(spark, root))
 
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    """New rating ids for the seeded players, continuing the table's ids."""
     t = load_tables(spark, root)
     seeds = ratings.seed_new_ratings(t).filter(F.col("entity") == "player").select(
         F.col("entity_id").alias("p_id")
@@ -277,42 +322,51 @@ def assign_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_monthly_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Append the monthly rating update to both rating tables."""
     lake = _lake(spark, root, "update_monthly_ratings")
     return monthly.apply_monthly_update(lake)
 
 
 def update_monthly_ratings_resumable(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rating update that reruns and restarts cannot duplicate."""
     lake = _lake(spark, root, "update_monthly_ratings_resumable")
     return monthly.close_month_resumable(lake)
 
 
 def monthly_close(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly update, then the refreshed leaderboard."""
     return monthly.close_month(_lake(spark, root, "monthly_close"))
 
 
 def dedupe_rating_months(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite both rating tables with one row per entity and month."""
     return maintenance.dedupe_ratings(_lake(spark, root, "dedupe_rating_months"))
 
 
 def monthly_active_players(spark: SparkSession, root: str) -> DataFrame:
+    """Rated and active players per month and their mean rating."""
     return reports.monthly_active_players(load_tables(spark, root))
 
 
 def guild_tier_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Guilds per size band and tier."""
     return reports.guild_tier_counts(load_tables(spark, root))
 
 
 # --------------------------------------------------------------- approximate
 def monster_popularity_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct players per used species."""
     return reports.monster_popularity_approx(load_tables(spark, root))
 
 
 def element_popularity_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated used species-player pairs per element."""
     return reports.element_popularity_approx(load_tables(spark, root))
 
 
 # ---------------------------------------------------------------- streaming
 def latest_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream rating rows into a keyed latest-rating table."""
     work = _workspace(spark, "latest_ratings_stream")
     lake = Lake.create(spark, work + "/lake")
     source = stream_table(spark, exact_glob(table_path(root, "player_ratings")), "player_ratings")
@@ -323,6 +377,7 @@ def latest_ratings_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_players_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Settle streamed sign-ups per micro-batch."""
     lake = _lake(spark, root, "register_players_stream")
     source = stream_table(spark, exact_glob(table_path(root, "player_signups")), "player_signups")
     checkpoint = lake.root + "/_streams/register_players"
@@ -331,6 +386,7 @@ def register_players_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monster_popularity_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keep species popularity current from streamed owned copies."""
     t = load_tables(spark, root)
     work = _workspace(spark, "monster_popularity_stream")
     lake = Lake.create(spark, work + "/lake")
