@@ -12,7 +12,7 @@ Shapes chosen for scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tamerlake.functions.expressions import (
@@ -62,7 +62,7 @@ SHARED_FEATURES = {
 
 
 # --------------------------------------------------------------------------- R1
-def _rare_copies(t: GameTables, rarity: int = 5) -> DataFrame:
+def rare_copies(t: GameTables, rarity: int = 5) -> DataFrame:
     """Owned copies of top-rarity species per owner, duplicates counted."""
     rare = t.species.filter(F.col("rarity") == rarity).select(F.col("id").alias("l_id"))
     return (
@@ -76,13 +76,19 @@ def _rare_copies(t: GameTables, rarity: int = 5) -> DataFrame:
 def segment_frame(t: GameTables, per_active_month: bool = False) -> DataFrame:
     """Every player row with its active months, rare copies and segment label."""
     active = active_months_of(t)
-    rare = _rare_copies(t)
+    rare = rare_copies(t)
     p = (
         t.player.join(active, F.col("id") == active["p_id"], "left")
         .drop("p_id")
         .join(rare, F.col("id") == rare["p_id"], "left")
         .drop("p_id")
     )
+    return p.withColumn("classification", segment_label(per_active_month))
+
+
+def segment_label(per_active_month: bool = False) -> Column:
+    """The whale-lucky-hoarder label from columns active_months, rare_copies,
+    rolls and coins (NULL counts read as 0)."""
     a = F.coalesce(F.col("active_months").cast("long"), F.lit(0))
     rolls = F.col("rolls").cast("long")
     coins = F.col("coins").cast("long")
@@ -94,12 +100,11 @@ def segment_frame(t: GameTables, per_active_month: bool = False) -> DataFrame:
         hoarder = (a >= 1) & (coins > 9999)
     copies = F.coalesce(F.col("rare_copies"), F.lit(0))
     lucky = (copies > 0) & (F.lit(20) * copies > rolls)
-    label = slot_label(
+    return slot_label(
         ("whale", F.coalesce(whale, F.lit(False))),
         ("lucky", F.coalesce(lucky, F.lit(False))),
         ("hoarder", F.coalesce(hoarder, F.lit(False))),
     )
-    return p.withColumn("classification", label)
 
 
 def _segments(t: GameTables, per_active_month: bool) -> DataFrame:
