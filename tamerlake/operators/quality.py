@@ -87,13 +87,41 @@ def duplicated(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_unique(t: GameTables) -> DataFrame:
-    """Rows breaking a primary key or a unique column; exact repeats count."""
+    """Rows breaking a primary key or a unique column; exact repeats count.
+
+    All rules of a table with several are checked in one pass: each row contributes one
+    (rule, value) pair per unique column (values compared as exact text), the
+    repeated pairs are found by one partial aggregate, and one semi join brings
+    back the rows holding them.
+    """
     tables = t.as_dict()
-    frames = [
-        _violations(duplicated(tables[table], column), table, column)
-        for table, columns in UNIQUE_RULES.items()
-        for column in columns
-    ]
+    frames = []
+    for table, columns in UNIQUE_RULES.items():
+        if len(columns) == 1:
+            # One rule (the big inventory and rating tables): group the id itself.
+            frames.append(_violations(duplicated(tables[table], columns[0]), table, columns[0]))
+            continue
+        pairs = (
+            tables[table]
+            .select(
+                "id",
+                F.explode(
+                    F.array(
+                        *[F.struct(F.lit(c).alias("rule"), F.col(c).cast("string").alias("value")) for c in columns]
+                    )
+                ).alias("pair"),
+            )
+            .select("id", "pair.rule", "pair.value")
+            .filter(F.col("value").isNotNull())
+        )
+        repeated = (
+            pairs.groupBy("rule", "value")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") > 1)
+            .select("rule", "value")
+        )
+        hits = pairs.join(repeated, ["rule", "value"], "left_semi")
+        frames.append(_violations(hits, table, F.col("rule")))
     return _union(frames)
 
 
