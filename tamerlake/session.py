@@ -57,9 +57,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as the cluster names it.
 
     Reads ``spark.checkpoint.dir`` from the session and registers it with the
-    SparkContext.  A job that needs to cut lineage must run on shared storage,
-    so a session without the setting is an error rather than a silent fallback
-    to a machine-local folder.
+    SparkContext.  A job that cuts lineage must do so on shared storage, so
+    without the setting the folder lies in the warehouse, which every executor
+    reaches anyway, and never in a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -69,9 +69,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
