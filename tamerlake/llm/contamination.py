@@ -130,9 +130,7 @@ def contaminated_documents(
         tests.select("hash", F.col("id").alias("item"), F.col("words").alias("expected")), "hash"
     ).select("id", "item", "expected", F.zip_with("words", "expected", lambda a, b: (a == b).cast("int")).alias("same"))
     # Places outside the item hold 1, so a short item is compared as a whole.
-    length = F.least(
-        F.lit(min_words), F.size(F.filter("expected", lambda w: w != 1))
-    )
+    length = F.least(F.lit(min_words), F.size(F.filter("expected", lambda w: w != 1)))
     windows = F.transform(
         F.sequence(F.lit(1), F.size("same") - length + 1),
         lambda i: F.aggregate(F.slice("same", i, length), F.lit(0), lambda s, x: s + x),

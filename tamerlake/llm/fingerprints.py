@@ -86,11 +86,11 @@ def _compared(radius: int):
         for batch in batches:
             left, right = batch.column("prints"), batch.column("others")
             for i in range(batch.num_rows):
-                one = left[i].values.to_numpy(zero_copy_only=False)
-                two = right[i].values.to_numpy(zero_copy_only=False)
-                a, b = spanning_links(one, two, radius)
+                # numpy counts the bits of a negative number's absolute value, so compare unsigned.
+                one, two = (side[i].values.to_numpy().view(np.uint64) for side in (left, right))
+                a, b = (np.array(end, np.uint64).view(np.int64) for end in spanning_links(one, two, radius))
                 yield pa.RecordBatch.from_pydict(
-                    {"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())}
+                    {"a": pa.array(a), "b": pa.array(b)}
                 )
 
     return compare

@@ -20,7 +20,7 @@ from tamerlake.llm.common import balanced_sample
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-FILTERS = 12
+FILTERS = 8
 #: Windows that are convolved at a time.
 BATCH = 64
 UNDETERMINED = "und"
@@ -35,36 +35,29 @@ class ByteNetwork:
     weights: np.ndarray
     bias: np.ndarray
 
-    def responses(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest response in each window, and where it was."""
-        strongest, places = [], []
+    def responses(self, windows: np.ndarray) -> list[np.ndarray]:
+        """For each bank of filters, every filter's response at every place of every window."""
+        found = []
         for bank in self.filters:
             steps = windows.shape[1] - len(bank) + 1
             total = bank[0][windows[:, :steps]]
             for offset in range(1, len(bank)):
                 total += bank[offset][windows[:, offset : offset + steps]]
-            at = total.argmax(axis=1)
-            places.append(at)
-            strongest.append(np.take_along_axis(total, at[:, None, :], axis=1)[:, 0])
-        return np.hstack(strongest), np.hstack(places)
+            found.append(total)
+        return found
 
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        scores = np.maximum(self._strongest(windows), 0) @ self.weights + self.bias
+    def classified(self, strongest: np.ndarray) -> np.ndarray:
+        """Language probabilities from each filter's strongest response."""
+        scores = np.maximum(strongest, 0) @ self.weights + self.bias
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def _strongest(self, windows: np.ndarray) -> np.ndarray:
-        parts = []
-        for start in range(0, len(windows), BATCH):
-            block, row = windows[start : start + BATCH], []
-            for bank in self.filters:
-                steps = block.shape[1] - len(bank) + 1
-                total = bank[0][block[:, :steps]]
-                for offset in range(1, len(bank)):
-                    total += bank[offset][block[:, offset : offset + steps]]
-                row.append(total.max(axis=1))
-            parts.append(np.hstack(row))
-        return np.vstack(parts)
+    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """Language probabilities of each window."""
+        blocks = (windows[start : start + BATCH] for start in range(0, len(windows), BATCH))
+        return np.vstack(
+            [self.classified(np.hstack([r.max(axis=1) for r in self.responses(block)])) for block in blocks]
+        )
 
 
 def windows_of(text: bytes) -> np.ndarray:
@@ -74,8 +67,8 @@ def windows_of(text: bytes) -> np.ndarray:
     return np.frombuffer(text.ljust(rows * WINDOW, b"\0"), np.uint8).reshape(rows, WINDOW)
 
 
-def train(texts: list[bytes], languages: list[str], steps: int = 1500, seed: int = 3) -> ByteNetwork:
-    """Fit a network to labelled texts by stochastic gradient descent with momentum-free Adagrad.
+def train(texts: list[bytes], languages: list[str], steps: int = 1000, seed: int = 3) -> ByteNetwork:
+    """Fit a network to labelled texts by stochastic gradient descent with Adagrad steps.
 
     Every step takes random stretches of random texts, short ones included, so
     that the network also learns texts of a few words.
@@ -103,11 +96,11 @@ def train(texts: list[bytes], languages: list[str], steps: int = 1500, seed: int
             start = random.integers(max(1, len(lowered[i]) - length + 1))
             piece = lowered[i][start : start + length]
             row[: len(piece)] = np.frombuffer(piece, np.uint8)
-        strongest, places = network.responses(windows)
+        responses = network.responses(windows)
+        places = np.hstack([r.argmax(axis=1) for r in responses])
+        strongest = np.hstack([r.max(axis=1) for r in responses])
         active = np.maximum(strongest, 0)
-        scores = active @ network.weights + network.bias
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        error = odds / odds.sum(axis=1, keepdims=True)
+        error = network.classified(strongest)
         error[np.arange(BATCH), labels[chosen]] -= 1
         error /= BATCH
         back = (error @ network.weights.T) * (strongest > 0)
