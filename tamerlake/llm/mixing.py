@@ -52,21 +52,24 @@ def rake(
     ``tolerance`` of its target, and raises ValueError after ``max_rounds``.
     """
     weights = cells.withColumn("weight", F.col("words").cast("double"))
+    for marginal, target in targets.items():
+        weights = weights.join(target.withColumnRenamed("target", f"{marginal}_target"), marginal)
+    weights = stored(weights, "raked-cells")
     for _ in range(max_rounds):
-        for marginal, target in targets.items():
+        for marginal in targets:
             now = weights.groupBy(marginal).agg(F.sum("weight").alias("now"))
-            factors = now.join(target, marginal).select(
-                marginal, (F.col("target") / F.col("now")).alias(f"{marginal}_factor")
-            )
-            weights = weights.join(factors, marginal).withColumn(
-                "weight", F.col("weight") * F.col(f"{marginal}_factor")
+            factor = F.col(f"{marginal}_target") / F.col("now")
+            weights = (
+                weights.join(now, marginal)
+                .withColumns({"weight": F.col("weight") * factor, f"{marginal}_off": F.abs(factor - 1)})
+                .drop("now")
             )
+        off = [f"{marginal}_off" for marginal in targets]
         weights = stored(weights, "raked-cells")
-        factors = [f"{marginal}_factor" for marginal in targets]
-        furthest = weights.select(F.max(F.greatest(*(F.abs(F.col(f) - 1) for f in factors), F.lit(0)))).first()[0]
-        weights = weights.drop(*factors)
+        furthest = weights.select(F.max(F.greatest(*off, F.lit(0)))).first()[0]
+        weights = weights.drop(*off)
         if furthest is None or furthest <= tolerance:
-            return weights
+            return weights.select(*cells.columns, "weight")
     raise ValueError(f"shares still differ from their targets after {max_rounds} rounds")
 
 
