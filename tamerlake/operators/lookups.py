@@ -7,11 +7,12 @@ round trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamerlake.functions.expressions import record_string
 from tamerlake.operators import features
+from tamerlake.operators.ids import number_rows
 from tamerlake.sources.tables import GameTables
 
 # Fields of a profile record, in order.
@@ -45,6 +46,11 @@ def player_profiles(lookups: DataFrame, player: DataFrame) -> DataFrame:
     )
 
 
+def best_first() -> list[Column]:
+    """The order of the leaderboard."""
+    return [F.desc("all_time_rating"), F.asc("playername"), F.asc("p_id")]
+
+
 def rating_leaderboard(player: DataFrame, player_ratings: DataFrame) -> DataFrame:
     """Every rated player with the all-time rating of their latest row, best first.
 
@@ -55,7 +61,7 @@ def rating_leaderboard(player: DataFrame, player_ratings: DataFrame) -> DataFram
     return (
         latest.join(people, "p_id")
         .select("p_id", "playername", "all_time_rating")
-        .orderBy(F.col("all_time_rating").desc(), F.col("playername"), F.col("p_id"))
+        .orderBy(*best_first())
     )
 
 
@@ -72,14 +78,13 @@ def leaderboard_string(
     board = rating_leaderboard(player, player_ratings)
     spark = player.sparkSession
     n = pieces or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("all_time_rating").desc(), F.col("playername"), F.col("p_id")]
     sort_key = F.struct(
         (-F.col("all_time_rating").cast("long")).alias("r"),
         F.col("playername").alias("n"),
         F.col("p_id").alias("p"),
     )
     text = F.concat(F.col("playername"), F.lit(":"), F.col("all_time_rating").cast("string"), F.lit(":"))
-    ranged = board.repartitionByRange(n, *order).select(
+    ranged = board.repartitionByRange(n, *best_first()).select(
         F.spark_partition_id().alias("piece"), F.struct(sort_key.alias("k"), text.alias("t")).alias("e")
     )
     chunks = ranged.groupBy("piece").agg(
@@ -94,6 +99,26 @@ def leaderboard_string(
     return folded.select(F.coalesce(F.col("leaderboard"), F.lit("")).alias("leaderboard"))
 
 
+def leaderboard_pages(player: DataFrame, player_ratings: DataFrame, page_size: int = 1000) -> DataFrame:
+    """The leaderboard in numbered pages of ``name:rating:`` pairs; only the last may be shorter.
+
+    Joined in order, the pages give ``leaderboard_string``, but no task holds
+    more than its own pages.
+    """
+    placed = number_rows(rating_leaderboard(player, player_ratings), best_first(), 0, "place")
+    entry = F.concat("playername", F.lit(":"), F.col("all_time_rating").cast("string"), F.lit(":"))
+    return (
+        placed.withColumn("page", F.ceil(F.col("place") / page_size).cast("int"))
+        .groupBy("page")
+        .agg(
+            F.count("*").cast("int").alias("n_players"),
+            F.array_sort(F.collect_list(F.struct("place", entry.alias("entry")))).alias("entries"),
+        )
+        .select("page", "n_players", F.array_join("entries.entry", "").alias("leaderboard"))
+        .orderBy("page")
+    )
+
+
 def extract_cohort(t: GameTables, guildname: str = "Squid Game", country: str = "KOR") -> DataFrame:
     """Players of the guild(s) named ``guildname`` living in ``country``, by id."""
     guilds = t.guild.filter(F.col("guildname") == guildname).select(F.col("id").alias("guild"))

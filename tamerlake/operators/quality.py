@@ -74,16 +74,15 @@ def _flag_rules(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFram
     return _violations(flagged, table, F.col("rule"))
 
 
-def duplicated(df: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose non-NULL ``column`` value appears on another row too."""
-    repeated = (
+def repeated_values(df: DataFrame, column: str) -> DataFrame:
+    """The non-NULL values of ``column`` that stand on several rows."""
+    return (
         df.filter(F.col(column).isNotNull())
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1)
         .select(column)
     )
-    return df.join(repeated, column, "left_semi")
 
 
 def check_unique(t: GameTables) -> DataFrame:
@@ -98,8 +97,8 @@ def check_unique(t: GameTables) -> DataFrame:
     frames = []
     for table, columns in UNIQUE_RULES.items():
         if len(columns) == 1:
-            # One rule (the big inventory and rating tables): group the id itself.
-            frames.append(_violations(duplicated(tables[table], columns[0]), table, columns[0]))
+            # One rule (the big inventory and rating tables): the repeated id is the answer itself.
+            frames.append(_violations(repeated_values(tables[table], columns[0]), table, columns[0], columns[0]))
             continue
         pairs = (
             tables[table]

@@ -22,6 +22,7 @@ from tamerlake.functions.expressions import (
     slot_label,
 )
 from tamerlake.operators import features
+from tamerlake.session import checkpoint_dir
 from tamerlake.sources.tables import GameTables
 
 
@@ -52,6 +53,26 @@ def rating_row_counts_of(t: GameTables) -> DataFrame:
     return t.feature("rating_row_counts", lambda: features.rating_row_counts(t.player, t.player_ratings))
 
 
+#: The order of each stored report, with "-" before columns that fall.  The ten
+#: guilds of ``top_guild_countries`` follow their rank, which isn't stored.
+REPORT_ORDER = {
+    "player_segments": ("p_id",),
+    "element_popularity": ("-popularity_count", "element"),
+    "monster_popularity": ("-popularity_count", "-rarity", "-id"),
+    "consistent_players": ("-max_mr", "-min_mr", "p_id"),
+    "guild_tiers": ("g_id",),
+    "country_retention": ("-player_retention", "country_code"),
+    "win_rates": ("-player_wr", "-guild_aggregate_wr", "p_id"),
+    "guild_veteranness": ("-avg_veteranness", "g_id"),
+}
+
+
+def in_order(rows: DataFrame, report: str) -> DataFrame:
+    """Sort a report's rows, computed or read back, as the report is shown."""
+    keys = [F.desc(k[1:]) if k.startswith("-") else F.asc(k) for k in REPORT_ORDER.get(report, ())]
+    return rows.orderBy(*keys) if keys else rows
+
+
 SHARED_FEATURES = {
     "active_months": active_months_of,
     "species_pair_counts": species_pair_counts,
@@ -216,8 +237,8 @@ def consistent_players(
     people = t.player.filter(F.col("country_code").isin(*countries)).select(
         F.col("id").alias("p_id"), "playername", "email"
     )
-    ratings = t.player_ratings.join(people.select("p_id"), "p_id", "left_semi")
-    recent = features.recent_ratings(ratings, "p_id", last_n)
+    # Cutting every history to its newest rows first keeps a hot player out of the join.
+    recent = features.recent_ratings(t.player_ratings, "p_id", last_n)
     spread = (
         recent.groupBy("p_id")
         .agg(
@@ -331,8 +352,10 @@ def guild_win_totals(player: DataFrame) -> DataFrame:
 
 def win_rates(t: GameTables) -> DataFrame:
     """Each guild member's win rate beside the guild's pooled rate (ratio of sums)."""
+    # One stored row per guild leaves a single join on the guild id, which Spark can split for a hot guild.
+    checkpoint_dir(t.guild.sparkSession)
     guilds = t.guild.select(F.col("id").alias("g_id"), "guildname", "tag")
-    pooled = guild_win_totals(t.player)
+    guilds = guilds.join(guild_win_totals(t.player), "g_id").checkpoint()
     members = t.player.select(
         F.col("id").alias("p_id"),
         "playername",
@@ -343,7 +366,6 @@ def win_rates(t: GameTables) -> DataFrame:
     )
     return (
         members.join(guilds, "g_id")
-        .join(pooled, "g_id")
         .select(
             "p_id",
             "playername",
@@ -396,6 +418,7 @@ def top_guild_countries(t: GameTables, k: int = 10) -> DataFrame:
             "place",
         )
         .orderBy("place", "country_code")
+        .coalesce(1)  # a few rows; one file keeps their order
         .drop("place")
     )
 
@@ -437,12 +460,11 @@ def monthly_active_players(t: GameTables) -> DataFrame:
     month's rows are spread over the shuffle by player, not held in one task.
     """
     known = t.player.select(F.col("id").alias("p_id"))
-    rows = t.player_ratings.select("p_id", "year", "month", "monthly_rating").join(known, "p_id", "left_semi")
-    per_player = rows.groupBy("year", "month", "p_id").agg(
+    per_player = t.player_ratings.groupBy("year", "month", "p_id").agg(
         F.max(F.col("monthly_rating") > 0).alias("active"),
         F.sum(F.when(F.col("monthly_rating") > 0, F.col("monthly_rating").cast("long"))).alias("active_sum"),
         F.count(F.when(F.col("monthly_rating") > 0, F.lit(1))).alias("active_rows"),
-    )
+    ).join(known, "p_id", "left_semi")
     return (
         per_player.groupBy("year", "month")
         .agg(
@@ -465,15 +487,17 @@ def guild_tier_counts(t: GameTables) -> DataFrame:
 
 
 # ------------------------------------------------------------ approximate
-def monster_popularity_approx(t: GameTables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct players per used species (HyperLogLog++).
+def monster_popularity_approx(t: GameTables, sketch_size: int = 14) -> DataFrame:
+    """Estimated distinct players per used species (HyperLogLog).
 
     Each task keeps one fixed-size sketch per species instead of the set of
     (species, player) pairs, so the shuffle carries sketches, not pairs.
-    ``rsd`` 0.01 keeps the estimate well within 5% of the exact count.
+    A sketch has 2 ** ``sketch_size`` cells; 14 keeps the estimate within 5% of
+    the exact count for rare and common species alike.
     """
     used = t.owned_monsters.filter(F.col("in_team") | F.col("fav"))
-    est = used.groupBy("l_id").agg(F.approx_count_distinct("p_id", rsd).alias("popularity_estimate"))
+    players = F.hll_sketch_agg("p_id", sketch_size)
+    est = used.groupBy("l_id").agg(F.hll_sketch_estimate(players).alias("popularity_estimate"))
     return (
         t.species.select("id", "name", "rarity")
         .join(est, F.col("id") == est["l_id"])
@@ -482,17 +506,18 @@ def monster_popularity_approx(t: GameTables, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def element_popularity_approx(t: GameTables, rsd: float = 0.01) -> DataFrame:
+def element_popularity_approx(t: GameTables, sketch_size: int = 14) -> DataFrame:
     """Estimated used species-player pairs per element; exact zeros stay zero."""
     elements = t.species.select(
         F.col("id").alias("l_id"),
         F.explode(F.array_distinct(F.array("element1", "element2"))).alias("element"),
     ).filter(F.col("element").isin(*ELEMENTS))
     used = t.owned_monsters.filter(F.col("in_team") | F.col("fav")).select("l_id", "p_id")
+    pairs = F.hll_sketch_agg(F.xxhash64("l_id", "p_id"), sketch_size)
     est = (
         used.join(elements, "l_id")
         .groupBy("element")
-        .agg(F.approx_count_distinct(F.xxhash64("l_id", "p_id"), rsd).alias("popularity_estimate"))
+        .agg(F.hll_sketch_estimate(pairs).alias("popularity_estimate"))
     )
     names = t.species.sparkSession.createDataFrame([(e,) for e in ELEMENTS], "element STRING")
     return names.join(F.broadcast(est), "element", "left").select(

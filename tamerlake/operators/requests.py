@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 
 from tamerlake.functions.expressions import valid_country_code
 from tamerlake.operators.deletes import delete_rows
+from tamerlake.operators.ids import assign_ids
 from tamerlake.schema import BASE_SCHEMAS
 from tamerlake.session import checkpoint_dir
+from tamerlake.sources.catalog import COLUMN_DEFAULTS
 from tamerlake.sources.tables import GameTables
 
 COUNTERS = ("coins", "rolls", "wins", "losses", "total_battles")
@@ -309,3 +311,29 @@ def close_accounts(
         player=player, guild=guild, player_ratings=player_ratings, owned_monsters=owned_monsters,
     )
     return outcomes, new_player, new_owned
+
+
+# ----------------------------------------------------------------- owned copies
+def grant_copies(t: GameTables, grants: DataFrame) -> DataFrame:
+    """Settle requests for new owned copies that name only some of the columns.
+
+    ``given`` lists the columns that a request sets; the others take their
+    declared default, or NULL without one.  A request is refused when a value
+    is NULL or the species or player is unknown.  Returns (seq, ok) and the new
+    row, numbered after the existing copies; all NULL where refused.
+    """
+    defaults = COLUMN_DEFAULTS["owned_monsters"]
+    complete = grants.select(
+        "seq",
+        *(
+            F.when(F.array_contains("given", c), F.col(c)).otherwise(F.lit(defaults.get(c))).alias(c)
+            for c in ("l_id", "p_id", "in_team", "fav")
+        ),
+    ).dropna()
+    known = complete.join(t.species.select(F.col("id").alias("l_id")), "l_id", "left_semi").join(
+        t.player.select(F.col("id").alias("p_id")), "p_id", "left_semi"
+    )
+    copies = assign_ids(known, t.owned_monsters, ["seq"])
+    return grants.select("seq").join(copies, "seq", "left").select(
+        "seq", F.col("id").isNotNull().alias("ok"), "id", "l_id", "p_id", "in_team", "fav"
+    )

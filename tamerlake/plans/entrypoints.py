@@ -20,7 +20,14 @@ from tamerlake.operators.ids import assign_ids as number_after
 from tamerlake.plans import maintenance, monthly, reporting, summaries
 from tamerlake.plans.quality import quarantine
 from tamerlake.session import scratch_path
-from tamerlake.sources.catalog import insert_select, save_cohort_files
+from tamerlake.sources.catalog import (
+    cohort_life_cycle,
+    insert_select,
+    listed_columns,
+    save_cohort_files,
+    store_tables,
+)
+from tamerlake.sources.catalog import reset_tables as recreate_tables
 from tamerlake.sources.lake import Lake, open_lake_from_files
 from tamerlake.sources.tables import load_requests, load_tables, table_path
 from tamerlake.streaming.latest_ratings import latest_table, start_latest_ratings
@@ -38,11 +45,17 @@ def _lake(spark: SparkSession, root: str, job: str) -> Lake:
     return open_lake_from_files(spark, _workspace(spark, job) + "/lake", root)
 
 
+def _new_database(spark: SparkSession) -> str:
+    name = f"game_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return name
+
+
 def _stored_report(spark: SparkSession, name: str, df: DataFrame, result_table: str) -> DataFrame:
-    """Write a report to its typed result table and return the stored rows."""
+    """Write a report to its typed result table and return the stored rows in the report's order."""
     path = _workspace(spark, name) + f"/{result_table}"
     insert_select(df, result_table, path, mode="errorifexists")
-    return spark.read.parquet(path)
+    return reports.in_order(spark.read.parquet(path), result_table)
 
 
 # ------------------------------------------------------------------- features
@@ -217,6 +230,12 @@ def leaderboard_string(spark: SparkSession, root: str) -> DataFrame:
     return lookups.leaderboard_string(t.player, t.player_ratings)
 
 
+def leaderboard_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The whole leaderboard in pages of 1000 players."""
+    t = load_tables(spark, root)
+    return lookups.leaderboard_pages(t.player, t.player_ratings)
+
+
 def extract_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Save the Korean players of the guild 'Squid Game' as a cohort table."""
     t = load_tables(spark, root)
@@ -225,6 +244,20 @@ def extract_cohort(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def drop_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Save and drop the cohort table twice each; what every call leaves."""
+    database = _new_database(spark)
+    return cohort_life_cycle(lookups.extract_cohort(load_tables(spark, root)), f"{database}.squid_nation")
+
+
+def reset_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Store the base tables in a namespace, then drop and recreate it; its columns and row counts."""
+    database = _new_database(spark)
+    store_tables(load_tables(spark, root), database)
+    recreate_tables(spark, database)
+    return listed_columns(spark, database)
+
+
 # ------------------------------------------------------------ data quality
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking a primary key or unique column."""
@@ -277,6 +310,12 @@ def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
     return rq.apply_defaults(load_requests(spark, root, "player_signups"))
 
 
+def insert_values(spark: SparkSession, root: str) -> DataFrame:
+    """Append granted copies, omitted columns at their defaults; outcome and new row per request."""
+    lake = _lake(spark, root, "insert_values")
+    return maintenance.apply_grants(lake, load_requests(spark, root, "copy_grants"))
+
+
 def register_players(spark: SparkSession, root: str) -> DataFrame:
     """Apply sign-ups in call order; outcome per request."""
     lake = _lake(spark, root, "register_players")

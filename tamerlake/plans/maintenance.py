@@ -26,6 +26,16 @@ def apply_signups(lake: Lake, signups: DataFrame) -> DataFrame:
     return outcomes
 
 
+def apply_grants(lake: Lake, grants: DataFrame) -> DataFrame:
+    """Grant copies; the accepted rows are appended to the inventory."""
+    snap = lake.snapshot()
+    outcomes = rq.grant_copies(lake.tables(snap), grants)
+    decided = lake.spark.read.schema(outcomes.schema).parquet(lake.write("grant_outcomes", outcomes))
+    added = lake.write("owned_monsters", decided.where("ok").drop("seq", "ok"))
+    lake.publish(append={"owned_monsters": [added]}, note="grants", expect_version=snap.version)
+    return decided
+
+
 def apply_renames(lake: Lake, renames: DataFrame) -> DataFrame:
     snap = lake.snapshot()
     t = lake.tables(snap)

@@ -23,7 +23,8 @@ def share_features(t: GameTables, folder: str) -> GameTables:
     Active months (three reports), species pair counts (two), latest guild
     ratings (two), member counts and rating-row counts are each one row per
     entity, far smaller than the rating and inventory tables they scan, so
-    writing them once saves a scan and a shuffle of those tables per reuse.
+    writing them once saves a scan and a shuffle of those tables per reuse.  A
+    feature that fails is left out, so only the reports that need it fail.
     """
     spark = t.player.sparkSession
 
@@ -34,8 +35,10 @@ def share_features(t: GameTables, folder: str) -> GameTables:
 
     with ThreadPoolExecutor(max_workers=len(SHARED_FEATURES)) as pool:
         futures = {name: pool.submit(store, name) for name in SHARED_FEATURES}
-        stored = {name: future.result() for name, future in futures.items()}
-    return t.with_features(**stored)
+    for name, future in futures.items():
+        if future.exception():
+            log.error("shared feature %s failed: %s", name, future.exception())
+    return t.with_features(**{name: f.result() for name, f in futures.items() if not f.exception()})
 
 
 def run_all_reports(

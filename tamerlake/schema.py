@@ -34,6 +34,10 @@ REQUEST_SCHEMAS: dict[str, str] = {
     "guild_renames": "seq BIGINT, old_name STRING, new_name STRING, requested_at TIMESTAMP",
     "guild_deletions": "seq BIGINT, guildname STRING, requested_at TIMESTAMP",
     "account_closures": "seq BIGINT, p_id BIGINT, requested_at TIMESTAMP",
+    "copy_grants": (
+        "seq BIGINT, given ARRAY<STRING>, l_id BIGINT, p_id BIGINT, in_team BOOLEAN, fav BOOLEAN, "
+        "requested_at TIMESTAMP"
+    ),
     "lookup_requests": "seq BIGINT, kind STRING, p_id BIGINT, g_id BIGINT",
 }
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from collections.abc import Iterator
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +75,12 @@ def insert_values(spark: SparkSession, rows: list[dict], table: str) -> DataFram
     return spark.createDataFrame(full, schema)
 
 
+def store_tables(t: GameTables, database: str) -> None:
+    """Save the six base tables as catalog tables of ``database``."""
+    for name, df in t.as_dict().items():
+        df.write.mode("errorifexists").format("parquet").saveAsTable(f"{database}.{name}")
+
+
 # Tables keyed by player id, and the column holding it.
 PLAYER_KEYED: dict[str, str] = {"player": "id", "player_ratings": "p_id", "owned_monsters": "p_id"}
 
@@ -132,3 +140,36 @@ def save_cohort_files(df: DataFrame, path: str) -> None:
 def drop_cohort(spark: SparkSession, table: str) -> None:
     """Remove the cohort table if it is present."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def listed_columns(spark: SparkSession, database: str) -> DataFrame:
+    """Every column of every table in ``database`` with its type, and the table's row count."""
+    tables = sorted(table.name for table in spark.catalog.listTables(database))
+    columns = [
+        (table, position, field.name.lower(), field.dataType.simpleString())
+        for table in tables
+        for position, field in enumerate(spark.table(f"{database}.{table}").schema.fields, 1)
+    ]
+    counts = [
+        spark.table(f"{database}.{table}").agg(
+            F.lit(table).alias("table_name"), F.count("*").alias("n_rows")
+        )
+        for table in tables
+    ]
+    listed = spark.createDataFrame(columns, "table_name STRING, position INT, column_name STRING, data_type STRING")
+    return listed.join(F.broadcast(reduce(DataFrame.union, counts)), "table_name")
+
+
+def cohort_life_cycle(cohort: DataFrame, table: str) -> DataFrame:
+    """Save ``cohort`` twice and drop it twice; whether each call succeeded and the rows it left."""
+    spark = cohort.sparkSession
+    steps = []
+    for step, action in enumerate(("save", "save", "drop", "drop"), 1):
+        try:
+            save_cohort(cohort, table) if action == "save" else drop_cohort(spark, table)
+            ok = True
+        except AnalysisException:
+            ok = False
+        left = spark.table(table).count() if spark.catalog.tableExists(table) else None
+        steps.append((step, action, ok, left))
+    return spark.createDataFrame(steps, "step INT, action STRING, ok BOOLEAN, n_rows BIGINT")

@@ -4,11 +4,14 @@ Requests arrive in ascending ``seq``.  Each micro-batch is settled with the
 batch job against the player table as left by earlier micro-batches; its
 accepted players and its outcomes are published in one manifest version, so
 a restart either sees the whole micro-batch applied or none of it, and a
-replayed micro-batch is recognised by its note and skipped.
+replayed micro-batch is recognised by its note and skipped.  The note holds the
+stream's own id, which Spark keeps in the stream's checkpoint.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,10 +32,12 @@ def start_register_players(
     """Start settling sign-ups per micro-batch; appended folders are folded
     together once a table has more than ``max_folders``."""
 
+    stream_id: Future[str] = Future()
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        note = f"{OUTCOMES} batch {batch_id}"
+        note = f"{OUTCOMES} of stream {stream_id.result()}, batch {batch_id}"
         snap = lake.snapshot()
-        if note in snap.notes:
+        if note in lake.notes():
             return
         player = lake.read("player", snap)
         outcomes, accepted = rq.settle_signups(player, batch)
@@ -52,4 +57,6 @@ def start_register_players(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    query = writer.start()
+    stream_id.set_result(query.id)
+    return query

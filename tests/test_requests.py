@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import sf_dir
+from comparing import sf_dir
 from sequential import replay_closures, replay_deletions, replay_renames, replay_signups
 from tamerlake.operators import requests as rq
 from tamerlake.sources.tables import load_requests, load_tables

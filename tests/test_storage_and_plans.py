@@ -11,15 +11,15 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from comparing import sf_dir
 from fixture import game
-from tamerlake.operators import features, ids, quality, ratings, reports
-from tamerlake.plans import monthly, reporting
+from tamerlake.operators import features, ids, lookups, quality, ratings, reports
+from tamerlake.plans import entrypoints, monthly, reporting
 from tamerlake.plans.quality import quarantine
 from tamerlake.sources import jdbc
 from tamerlake.sources.catalog import drop_cohort, named_view, reset_tables, save_cohort
 from tamerlake.sources.lake import MANIFEST_SCHEMA, Lake, open_lake_from_files
-from tamerlake.sources.tables import load_tables
+from tamerlake.sources.tables import load_requests, load_tables
 from tamerlake.operators.lookups import extract_cohort
 
 
@@ -216,7 +216,7 @@ def test_report_filters_reach_the_scan(spark):
 
 
 def test_stored_reports_equal_standalone_reports(spark):
-    from conftest import assert_same_row_lists
+    from comparing import assert_same_row_lists
     from tamerlake.schema import REPORT_SCHEMAS
     from tamerlake.sources.catalog import conform
 
@@ -393,7 +393,7 @@ def test_number_rows_empty_and_many_partitions(spark):
         assert [i for _, i in rows] == list(range(start + 1, start + 1 + len(rows)))
 
 
-def test_publish_skips_a_leftover_empty_version_folder(spark):
+def test_publish_fills_a_leftover_empty_version_folder(spark):
     import os
 
     root = _work("lake-") + "/lake"
@@ -402,5 +402,108 @@ def test_publish_skips_a_leftover_empty_version_folder(spark):
     # A publication that stopped right after creating its folder.
     os.makedirs(f"{root}/_manifest/version=2")
     snap = lake.publish(replace={"a": [lake.write("a", spark.range(4))]})
-    assert snap.version == 3
-    assert lake.snapshot().version == 3 and lake.read("a").count() == 4
+    assert snap.version == 2
+    assert lake.snapshot().version == 2 and lake.read("a").count() == 4
+
+
+def test_the_later_of_two_publishers_fails_and_changes_nothing(spark, monkeypatch):
+    root = _work("lake-") + "/lake"
+    lake, other = Lake.create(spark, root), Lake(spark, root)
+    lake.publish(replace={"a": [lake.write("a", spark.range(3))]})
+    write = Lake._write_version
+
+    def overtaken(self, version, rows):
+        monkeypatch.setattr(Lake, "_write_version", write)
+        other.publish(replace={"a": [other.write("a", spark.range(5))]})
+        write(self, version, rows)
+
+    monkeypatch.setattr(Lake, "_write_version", overtaken)
+    with pytest.raises(RuntimeError):
+        lake.publish(replace={"b": [lake.write("b", spark.range(7))]})
+    snap = lake.snapshot()
+    assert set(snap.paths) == {"a"} and lake.read("a").count() == 5
+    assert lake.publish(replace={"b": [lake.write("b", spark.range(7))]}).version == snap.version + 1
+    assert lake.read("a").count() == 5
+
+
+def test_rerun_after_signups_seeds_exactly_the_new_players(spark):
+    lake = open_lake_from_files(spark, _work("close-") + "/lake", sf_dir("sf0.001"))
+    monthly.close_month_resumable(lake)
+    newest = lake.read("player").agg(F.max("id")).first()[0]
+    new = lake.read("player").limit(7).withColumn("id", F.lit(newest) + F.monotonically_increasing_id() + 1)
+    lake.publish(append={"player": [lake.write("player", new)]})
+    added = monthly.close_month_resumable(lake).collect()
+    assert len(added) == 7 and all(r["entity"] == "player" and r["entity_id"] > newest for r in added)
+    version = lake.snapshot().version
+    assert monthly.close_month_resumable(lake).count() == 0 and lake.snapshot().version == version
+
+
+def test_stored_reports_keep_their_order_over_several_files(spark):
+    t = load_tables(spark, sf_dir("sf0.001"))
+    for name in reports.REPORT_ORDER:
+        rows = reports.REPORTS[name](t).collect()
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        stored = entrypoints._stored_report(spark, name, reports.REPORTS[name](t), name).collect()
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        key = rows[0].__fields__[0]
+        assert [r[key] for r in stored] == [r[key] for r in rows], name
+
+
+def test_a_failed_feature_fails_only_the_reports_that_need_it(spark, monkeypatch):
+    def broken(_):
+        raise ValueError("made-up failure")
+
+    monkeypatch.setitem(reporting.SHARED_FEATURES, "guild_latest_ratings", broken)
+    t = game(spark)
+    t = t.with_tables(guild_ratings=t.guild_ratings.drop("all_time_rating"))
+    counts = dict(reporting.run_all_reports(t, _work("reports-"), strict=False).collect())
+    assert {name for name, n in counts.items() if n is None} == {"guild_tiers", "top_guild_countries"}
+
+
+def test_estimates_hold_for_thousands_of_rare_species(spark):
+    t = game(spark)
+    species = spark.range(3000).selectExpr(
+        "id", "concat('s', id) as name", "1 as rarity", "'fire' as element1", "cast(null as string) as element2"
+    )
+    owned = species.selectExpr("id as l_id", "explode(sequence(1, 10 + cast(id % 11 as int))) as n").selectExpr(
+        "l_id", "l_id * 100 + n as p_id", "true as in_team", "false as fav"
+    )
+    estimates = reports.monster_popularity_approx(t.with_tables(species=species, owned_monsters=owned)).collect()
+    assert len(estimates) == 3000
+    for r in estimates:
+        assert abs(r["popularity_estimate"] / (10 + r["id"] % 11) - 1) <= 0.05
+
+
+def test_leaderboard_pages_join_to_the_whole_string(spark):
+    t = load_tables(spark, sf_dir("sf0.001"))
+    pages = lookups.leaderboard_pages(t.player, t.player_ratings, page_size=7).collect()
+    assert [p["page"] for p in pages] == list(range(1, len(pages) + 1))
+    assert all(p["n_players"] == 7 for p in pages[:-1])
+    whole = lookups.leaderboard_string(t.player, t.player_ratings).first()[0]
+    assert "".join(p["leaderboard"] for p in pages) == whole
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_granted_copies_match_one_by_one(spark, folder):
+    t = load_tables(spark, sf_dir(folder))
+    species, players = ({r["id"] for r in df.select("id").collect()} for df in (t.species, t.player))
+    newest = t.owned_monsters.agg(F.max("id")).first()[0]
+    requests = {r["seq"]: r for r in load_requests(spark, sf_dir(folder), "copy_grants").collect()}
+    defaults = {"l_id": None, "p_id": None, "in_team": False, "fav": False}
+    got = entrypoints.insert_values(spark, sf_dir(folder)).collect()
+    assert {r["seq"] for r in got} == set(requests)
+    for r in got:
+        asked = requests[r["seq"]]
+        row = {c: asked[c] if c in (asked["given"] or []) else default for c, default in defaults.items()}
+        ok = None not in row.values() and row["l_id"] in species and row["p_id"] in players
+        assert r["ok"] == ok and all(r[c] == (v if ok else None) for c, v in row.items())
+    new = [r["id"] for r in got if r["ok"]]
+    assert len(set(new)) == len(new) and min(new) > newest
+
+
+def test_reset_and_cohort_removal_list_what_remains(spark):
+    root = sf_dir("sf0.001")
+    columns = entrypoints.reset_tables(spark, root).collect()
+    assert len({r["table_name"] for r in columns}) == 16 and {r["n_rows"] for r in columns} == {0}
+    steps = [(r["action"], r["ok"], r["n_rows"] is None) for r in entrypoints.drop_cohort(spark, root).collect()]
+    assert steps == [("save", True, False), ("save", False, False), ("drop", True, True), ("drop", True, True)]
