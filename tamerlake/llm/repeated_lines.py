@@ -167,11 +167,13 @@ def drop_repeated_lines(
     marked = texts.withColumn("suspects", _suspects(repeats, min_length, filter_bits)("body"))
 
     suspects = stored(marked.select("id", F.explode("suspects").alias("line")).distinct(), "suspect-lines")
-    shared = (
+    # Stored, so that the join below is a plain one, which Spark can split for a line that most documents hold.
+    shared = stored(
         suspects.groupBy("line")
         .agg(F.count("*").alias("n_documents"), F.max("id").alias("keeper"))
         .where(F.col("n_documents") >= min_documents)
-        .select("line", "keeper")
+        .select("line", "keeper"),
+        "shared-lines",
     )
     drops = (
         suspects.join(shared, "line")
