@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamerlake.operators import features, lookups, quality, ratings, reports
+from tamerlake.operators import features, histories, lookups, quality, ratings, reports
 from tamerlake.operators import requests as rq
 from tamerlake.operators.ids import assign_ids as number_after
 from tamerlake.plans import maintenance, monthly, reporting, summaries
@@ -392,6 +392,23 @@ def guild_tier_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.guild_tier_counts(load_tables(spark, root))
 
 
+def guild_rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every guild's monthly ratings without gaps, with runs of rated months."""
+    return histories.guild_rating_history(load_tables(spark, root).guild_ratings)
+
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Players active again in each month after their first."""
+    t = load_tables(spark, root)
+    return histories.retention_cohorts(t.player, t.player_ratings)
+
+
+def team_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Species fielded together, and how much more often than by chance."""
+    t = load_tables(spark, root)
+    return histories.team_pairs(t.owned_monsters, t.species)
+
+
 # --------------------------------------------------------------- approximate
 def monster_popularity_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct players per used species."""
