@@ -8,7 +8,8 @@ DataFrame operations are used.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,35 +29,34 @@ def text_form(text: Column) -> Column:
     )
 
 
-def smoothed_targets(cells: DataFrame, marginal: str, exponent: float) -> DataFrame:
-    """Target shares of a marginal in proportion to its present shares to the power ``exponent``.
+def with_targets(cells: DataFrame, exponent: float) -> DataFrame:
+    """Add ``target``: each cell's share of all words after its words are taken to the power ``exponent``.
 
-    1 leaves the shares as they are; smaller values move words from large
-    values to small ones.
+    1 leaves the shares as they are; smaller values move words from large cells
+    to small ones.  Marginal targets summed from these shares can always be met
+    together.
     """
-    words = cells.groupBy(marginal).agg(F.pow(F.sum("words"), F.lit(exponent)).alias("size"))
-    total = words.agg(F.sum("size").alias("total"))
-    return words.join(F.broadcast(total)).select(
-        F.col(marginal), (F.col("size") / F.col("total")).alias("target")
-    )
+    size = F.pow("words", F.lit(exponent))
+    total = cells.agg(F.sum(size).alias("total"))
+    return cells.join(F.broadcast(total)).withColumn("target", size / F.col("total")).drop("total")
 
 
-def rake(
-    cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float = 0.001, max_rounds: int = 50
-) -> DataFrame:
-    """Weights for ``cells`` whose sums by each marginal are in proportion to its targets.
+def rake(cells: DataFrame, marginals: Sequence[str], tolerance: float = 0.001, max_rounds: int = 50) -> DataFrame:
+    """Weights for ``cells`` whose sums by each marginal are those of ``target``.
 
-    ``cells`` has the marginal columns and ``words``; each DataFrame of
-    ``targets`` has its marginal column and ``target``, shares that add up to 1.
-    Adds ``weight``; weights sum to 1.  Stops when no share is off by more than
-    ``tolerance`` of its target, and raises ValueError after ``max_rounds``.
+    ``cells`` has the marginal columns, ``words`` and ``target``, shares that
+    add up to 1.  Adds ``weight``; weights sum to 1.  Stops when no share is off
+    by more than ``tolerance`` of its target.  Groups of cells that hardly
+    overlap can need any number of rounds; after ``max_rounds``, as much of
+    ``target`` is mixed in as brings every share within ``tolerance``.
     """
     weights = cells.withColumn("weight", F.col("words").cast("double"))
-    for marginal, target in targets.items():
-        weights = weights.join(target.withColumnRenamed("target", f"{marginal}_target"), marginal)
+    for marginal in marginals:
+        target = cells.groupBy(marginal).agg(F.sum("target").alias(f"{marginal}_target"))
+        weights = weights.join(target, marginal)
     weights = stored(weights, "raked-cells")
     for _ in range(max_rounds):
-        for marginal in targets:
+        for marginal in marginals:
             now = weights.groupBy(marginal).agg(F.sum("weight").alias("now"))
             factor = F.col(f"{marginal}_target") / F.col("now")
             weights = (
@@ -64,13 +64,21 @@ def rake(
                 .withColumns({"weight": F.col("weight") * factor, f"{marginal}_off": F.abs(factor - 1)})
                 .drop("now")
             )
-        off = [f"{marginal}_off" for marginal in targets]
+        off = [f"{marginal}_off" for marginal in marginals]
         weights = stored(weights, "raked-cells")
         furthest = weights.select(F.max(F.greatest(*off, F.lit(0)))).first()[0]
         weights = weights.drop(*off)
         if furthest is None or furthest <= tolerance:
             return weights.select(*cells.columns, "weight")
-    raise ValueError(f"shares still differ from their targets after {max_rounds} rounds")
+    still_off = [
+        weights.groupBy(f"{marginal}_target", marginal)
+        .agg(F.sum("weight").alias("now"))
+        .select(F.abs(F.col("now") / F.col(f"{marginal}_target") - 1).alias("off"))
+        for marginal in marginals
+    ]
+    furthest = reduce(DataFrame.union, still_off).agg(F.max("off")).first()[0]
+    raked = min(1.0, tolerance / furthest) if furthest else 1.0
+    return weights.select(*cells.columns, (raked * F.col("weight") + (1 - raked) * F.col("target")).alias("weight"))
 
 
 def mixing_probabilities(
@@ -87,7 +95,8 @@ def mixing_probabilities(
     ``topic`` is any string expression over ``documents``, the form of the text
     if none is given.  Returns the id column, ``source``, ``language``,
     ``topic``, ``words`` and ``probability``, one row per row of
-    ``documents``.  Probabilities are the largest that keep the target shares,
+    ``documents``.  Targets follow from the words of each combination to the
+    power ``exponent``.  Probabilities are the largest that keep the target shares,
     so the most wanted combination is kept whole.  Null sources, languages and
     topics are values of their own, written as empty strings; null, empty and
     blank texts have no words to weigh and get probability 1.
@@ -110,7 +119,7 @@ def mixing_probabilities(
     )
     cells = sized.where("words > 0").groupBy(*marginals).agg(F.sum("words").alias("words"))
     cells = stored(cells, "mixing-cells")
-    weights = rake(cells, {m: smoothed_targets(cells, m, exponent) for m in marginals})
+    weights = rake(stored(with_targets(cells, exponent), "mixing-targets"), marginals)
     ratios = weights.select(*marginals, (F.col("weight") / F.col("words")).alias("ratio"))
     largest = ratios.agg(F.max("ratio").alias("largest"))
     rates = ratios.join(F.broadcast(largest)).select(*marginals, (F.col("ratio") / F.col("largest")).alias("rate"))
