@@ -134,6 +134,26 @@ def close_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     return links.where("a <> b")
 
 
+def _grouped(
+    documents: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int
+) -> DataFrame:
+    """Per document ``id``, ``print``, its group's ``component`` and the group's smallest id, ``component_id``."""
+    marked = stored(
+        documents.select(
+            F.col(id_column).alias("id"),
+            fingerprint_column(F.col(text_column), shingle_words).alias("print"),
+        ),
+        "fingerprints",
+    )
+    first = stored(marked.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
+    links = close_fingerprints(first.select("print"), max_distance)
+    groups = first.join(connected_components(links), F.col("print") == F.col("node"), "left").select(
+        "print", "first_id", F.coalesce("component", "print").alias("component")
+    )
+    smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return marked.join(groups.join(smallest, "component").select("print", "component", "component_id"), "print")
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -149,31 +169,40 @@ def near_duplicate_groups(
     and blank texts have fingerprint zero and link like any other; repeated
     rows stay; a null id takes the smallest other id of its group, if any.
     """
-    marked = stored(
-        documents.select(
-            F.col(id_column).alias("id"),
-            fingerprint_column(F.col(text_column), shingle_words).alias("print"),
-        ),
-        "fingerprints",
-    )
-    first = stored(marked.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    links = close_fingerprints(first.select("print"), max_distance)
-    groups = first.join(connected_components(links), F.col("print") == F.col("node"), "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component")
-    )
-    smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return marked.join(groups.join(smallest, "component").select("print", "component_id"), "print").select(
+    return _grouped(documents, id_column, text_column, shingle_words, max_distance).select(
         F.col("id").alias(id_column),
         F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
         "component_id",
     )
 
 
-def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def without_near_duplicates(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle_words: int = 3,
+    max_distance: int = 3,
+) -> DataFrame:
     """``documents`` with one document, that of the smallest id, left of each group.
 
-    Takes the options of ``near_duplicate_groups``.  Rows without an id stay.
+    Groups are those of ``near_duplicate_groups``.  Of several rows with the
+    smallest id, one with the smallest fingerprint stays.  Rows without an id
+    stay.
     """
-    groups = near_duplicate_groups(documents, id_column, **options)
-    removed = groups.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    return documents.join(removed, id_column, "left_anti").select(*documents.columns)
+    groups = _grouped(documents, id_column, text_column, shingle_words, max_distance)
+    groups = stored(groups.where("id is not null"), "near-duplicate-groups")
+    leads = F.col("id") == F.col("component_id")
+    ids = groups.groupBy("id").agg((F.count("*") > 1).alias("repeated"), F.max(leads).alias("leads"))
+    # An id on one row decides by itself; rows that share one are told apart by their fingerprints.
+    marked = stored(ids.where("repeated or not leads").withColumnRenamed("id", "_id"), "removed-or-repeated-ids")
+    same_id = F.col(id_column) == F.col("_id")
+    single = documents.join(marked, same_id, "left_anti")
+    first = groups.where(leads).groupBy("component").agg(F.min(F.struct("id", "print")).alias("first"))
+    first = first.select(F.col("first.id").alias("_id"), F.col("first.print").alias("_print"))
+    repeated = (
+        documents.join(marked.where("repeated and leads"), same_id, "left_semi")
+        .withColumn("_own_print", fingerprint_column(F.col(text_column), shingle_words))
+        .join(first, same_id & (F.col("_own_print") == F.col("_print")), "left_semi")
+        .dropDuplicates([id_column, "_own_print"])
+    )
+    return single.select(*documents.columns).union(repeated.select(*documents.columns))
