@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamerlake.llm import (
+    centroids,
+    chunk_encoding,
     contamination,
     fingerprints,
     language,
@@ -122,3 +124,26 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents")
     weights = site_quality.fit_text_quality(documents, _table(spark, root, "labels"))
     return site_quality.site_quality(documents, weights)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, its distance to the centroid and the inertia of the clusters."""
+    embeddings = _table(spark, root, "embeddings")
+    found = centroids.cluster_vectors(embeddings, centroids.fit_centroids(embeddings))
+    written = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(written.cast("binary"), 256).alias("centroid_sha256"),
+    )
+
+
+def encoded_texts(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    coded = chunk_encoding.encode_and_decode(_table(spark, root, "documents"), tokenizer)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

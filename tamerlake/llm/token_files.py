@@ -33,6 +33,10 @@ KNOWN_PIECES = 1 << 20
 READ_IDS = 1 << 20
 
 
+class WideSpace(ValueError):
+    """A space before other white space, where a text can't be cut."""
+
+
 class PieceIds(dict):
     """Token ids, as bytes, of a word with the space before it.
 
@@ -45,24 +49,37 @@ class PieceIds(dict):
 
     def __init__(self, tokenizer_path: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
 
+    def encoded(self, piece: str) -> bytes:
+        return array(self.code, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
     def __missing__(self, piece: str) -> bytes:
+        if piece[:1] == " " and not piece[1:2].strip():
+            raise WideSpace(piece)
         before, line_break, after = piece.partition("\n")
         if before and after and not before[-1].isspace() and not after[0].isspace():
             return self[before] + self[line_break] + self[after]
-        ids = array(self.code, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        ids = self.encoded(piece)
         if len(self) >= KNOWN_PIECES:
             self.clear()
         self[piece] = ids
         return ids
 
     def of_text(self, text: str) -> bytes:
-        pieces = text.replace(" ", "\0 ").split("\0")
-        if " " in pieces or "\0" in text:
-            pieces = self.LONE_SPACE.split(text)
-        return b"".join(map(self.__getitem__, pieces)) if text else b""
+        """The ids of a whole text.
+
+        Where every space stands before a word and no added token ends a run of
+        white space, a cut before each space is right too, and faster.
+        """
+        if "\0" not in text and not any(token in text for token in self.added):
+            try:
+                return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0"))) if text else b""
+            except WideSpace:
+                pass
+        first, *others = self.LONE_SPACE.split(text)
+        return self.encoded(first) + b"".join(map(self.__getitem__, others))
 
 
 @cache
