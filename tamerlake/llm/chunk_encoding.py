@@ -23,7 +23,7 @@ from tamerlake.llm.token_files import PieceIds, piece_ids
 #: The rolling hash covers 32 bytes; one place in 2 ** CUT_BITS is a cut.
 CUT_BITS = 11
 #: Characters of chunks that each Python worker remembers.
-KNOWN_CHARACTERS = 1 << 22
+KNOWN_CHARACTERS = 1 << 21
 #: A random number for each byte.
 BYTE_HASHES = np.random.default_rng(5).integers(0, 1 << 32, 256, np.uint32)
 
@@ -111,7 +111,9 @@ def decoded_column(ids: Column, tokenizer_path: str) -> Column:
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         tokenizer = piece_ids(tokenizer_path).tokenizer
-        return pa.array([tokenizer.decode(row, skip_special_tokens=False) for row in rows.to_pylist()], pa.string())
+        # One row's ids at a time become Python numbers, which take much more room than the array.
+        lists = (row.values.to_numpy().tolist() for row in rows)
+        return pa.array([tokenizer.decode(ids, skip_special_tokens=False) for ids in lists], pa.string())
 
     return decode(ids)
 
