@@ -3,15 +3,16 @@
 A rolling hash over the last bytes decides where a text is cut, so a passage is
 cut at the same places in every text that holds it.  Each Python worker encodes
 a chunk once and looks it up when it comes again.  Cuts fall inside words, so
-the ids around a join are wrong at first: the words on both sides are encoded
-again together, ever more of them, until the outermost ones agree with what the
-chunks have.
+the text around a join is encoded again, with a whole word of each chunk.  When
+both words get the ids that they have in their chunks, the join is closed; else
+the stretch grows by a chunk.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,15 @@ KNOWN_CHARACTERS = 1 << 21
 #: A random number for each byte.
 BYTE_HASHES = np.random.default_rng(5).integers(0, 1 << 32, 256, np.uint32)
 
-#: The words of a text, each with the space before it, and the ids of each word, if known.
-Words = tuple[list[str], list[bytes | None]]
+
+class Chunk(NamedTuple):
+    """The ids inside a chunk, and what is needed to join it to its neighbours."""
+
+    start: str  #: the text up to the end of the first whole word
+    first: bytes  #: ids of the first whole word
+    inside: bytes  #: ids between the first and the last whole word
+    last: bytes  #: ids of the last whole word
+    end: str  #: the text from the last whole word on
 
 
 def content_chunks(text: str) -> list[str]:
@@ -45,44 +53,50 @@ def content_chunks(text: str) -> list[str]:
     return [data[start:end].decode() for start, end in zip(places, places[1:])]
 
 
+def _word_starts(text: str, find: Callable, place: int, step: int) -> Iterator[int]:
+    """Places of single spaces between words, from either end."""
+    while 0 < (place := find(place)) < len(text) - 1:
+        if not text[place - 1].isspace() and not text[place + 1].isspace():
+            yield place
+        place += step
+
+
 class ChunkIds(dict):
-    """The words of every chunk and their ids; those of the first and last word depend on the neighbours."""
+    """Every chunk's ids; None for chunks with too few words to be told from their neighbours."""
 
     def __init__(self, pieces: PieceIds):
         self.pieces = pieces
         self.characters = 0
 
-    def __missing__(self, chunk: str) -> Words:
-        self.characters += len(chunk)
+    def __missing__(self, text: str) -> Chunk | None:
+        self.characters += len(text)
         if self.characters > KNOWN_CHARACTERS:
             self.clear()
-            self.characters = len(chunk)
-        words = self.pieces.LONE_SPACE.split(chunk)
-        self[chunk] = known = words, [None, *map(self.pieces.__getitem__, words[1:-1]), None][: len(words)]
-        return known
-
-    def join(self, done: Words, chunk: Words) -> None:
-        """Append a chunk's words to those of the text before it.
-
-        Once both ends of the words encoded again agree with the ids that were
-        there, all words beyond them are the same as in the whole text.
-        """
-        (texts, ids), (more_texts, more_ids) = done, chunk
-        for reach in count(2):
-            left, right = max(0, len(texts) - reach), min(reach, len(more_texts))
-            again = self.pieces.LONE_SPACE.split("".join(texts[left:] + more_texts[:right]))
-            again_ids = [*map(self.pieces.of_text, again)]
-            left_agrees = left == 0 or again_ids[0] == ids[left]
-            if left_agrees and (right == len(more_texts) or again_ids[-1] == more_ids[right - 1]):
-                texts[left:], ids[left:] = again + more_texts[right:], again_ids + more_ids[right:]
-                return
+            self.characters = len(text)
+        from_left = _word_starts(text, lambda place: text.find(" ", place), 1, 1)
+        from_right = _word_starts(text, lambda place: text.rfind(" ", 0, place), len(text), 0)
+        a, b = next(from_left, 0), next(from_left, 0)
+        d, c = next(from_right, 0), next(from_right, 0)
+        chunk = None
+        if a < b <= c < d:
+            ids = self.pieces.of_text
+            chunk = Chunk(text[:b], ids(text[a:b]), ids(text[b:c]), ids(text[c:d]), text[c:])
+        self[text] = chunk
+        return chunk
 
     def of_text(self, text: str) -> bytes:
         """The ids of a whole text, each in 2 bytes or 4 as the tokenizer's ``code`` says."""
-        done: Words = ([], [])
-        for chunk in content_chunks(text) if text else ():
-            self.join(done, self[chunk])
-        return b"".join(self.pieces.of_text(word) if ids is None else ids for word, ids in zip(*done))
+        closed: list[bytes] = []
+        stretch, last = "", b""
+        for part in content_chunks(text) if text else ():
+            if chunk := self[part]:
+                again = self.pieces.of_text(stretch + chunk.start)
+                if again.startswith(last) and again.endswith(chunk.first):
+                    closed += again, chunk.inside
+                    stretch, last = chunk.end, chunk.last
+                    continue
+            stretch += part
+        return b"".join(closed) + self.pieces.of_text(stretch)
 
 
 @cache
@@ -105,15 +119,31 @@ def encoded_column(text: Column, tokenizer_path: str) -> Column:
     return encode(text)
 
 
+@cache
+def token_bytes(tokenizer_path: str) -> list[bytes]:
+    """The bytes that each token id stands for.
+
+    Byte-level vocabularies write a byte that is no printable Latin-1 character
+    as the next unused character from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [code for code in range(256) if code not in printable]
+    byte_of = {chr(code): code for code in printable} | {chr(256 + i): code for i, code in enumerate(others)}
+    tokenizer = piece_ids(tokenizer_path).tokenizer
+    tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    return [bytes(map(byte_of.__getitem__, token)) for token in tokens]
+
+
 def decoded_column(ids: Column, tokenizer_path: str) -> Column:
     """The texts that token ids stand for, special tokens included."""
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        tokenizer = piece_ids(tokenizer_path).tokenizer
+        known = token_bytes(tokenizer_path)
         # One row's ids at a time become Python numbers, which take much more room than the array.
         lists = (row.values.to_numpy().tolist() for row in rows)
-        return pa.array([tokenizer.decode(ids, skip_special_tokens=False) for ids in lists], pa.string())
+        texts = (b"".join(map(known.__getitem__, ids)).decode(errors="replace") for ids in lists)
+        return pa.array(texts, pa.string())
 
     return decode(ids)
 
