@@ -4,19 +4,14 @@ The game client applied each request on its own, against the tables as left by
 the requests before it.  Replaying them one by one does not scale, so each job
 finds out which requests can be decided together:
 
-* Deletions and closures never enable a later request, so only the first
-  request per guild name or player id can succeed: one aggregate decides all.
-* Sign-ups and renames can depend on earlier ones.  They are settled in
-  rounds.  A request is *ready* when no earlier unsettled request shares a key
-  value with it; ready requests share no key with each other, so all of them
-  are decided in parallel against the current state, and the state is updated
-  in one step.  Requests whose outcome is already certain (a sign-up clashing
-  with an accepted player, a rename onto a name that nothing earlier can free)
-  are settled in the same round, so a hot key costs one round, not one round
-  per request.  Every round settles at least the lowest unsettled ``seq``.
-
-Each round's unsettled set is checkpointed to the shared checkpoint folder, so
-the loop's lineage stays short and a lost executor recomputes one round.
+* Deletions and closures never enable a later request of their kind, so only the
+  first request per guild name or player id can succeed: one aggregate decides
+  all.
+* Sign-ups and renames can depend on earlier ones.  Sign-ups that come first for
+  their id, name and email are accepted together, and whatever clashes with them
+  is refused, so a value that very many ask for takes one round.  What is left
+  is grouped by shared values, and each group is settled in order
+  (``settling``), all groups at once.
 """
 
 from __future__ import annotations
@@ -29,6 +24,7 @@ from pyspark.sql import functions as F
 from tamerlake.functions.expressions import valid_country_code
 from tamerlake.operators.deletes import delete_rows
 from tamerlake.operators.ids import assign_ids
+from tamerlake.operators.settling import guild_steps, rename_steps, settle_steps, signup_steps
 from tamerlake.schema import BASE_SCHEMAS
 from tamerlake.session import checkpoint_dir
 from tamerlake.sources.catalog import COLUMN_DEFAULTS
@@ -49,10 +45,6 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _union_all(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames, empty)
-
-
 # --------------------------------------------------------------------- sign-ups
 def invalid_signups(signups: DataFrame) -> DataFrame:
     """Sign-ups whose country code fails the client's test (NULL included)."""
@@ -81,7 +73,7 @@ def _ready(pending: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return ready
 
 
-def _clashing(rows: DataFrame, others: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def clashing(rows: DataFrame, others: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Rows sharing at least one key value with ``others``, as a seq list."""
     hits = [
         rows.join(others.select(key).distinct(), key, "left_semi").select("seq") for key in keys
@@ -89,30 +81,49 @@ def _clashing(rows: DataFrame, others: DataFrame, keys: tuple[str, ...]) -> Data
     return reduce(DataFrame.union, hits).distinct()
 
 
+def settle_clear_signups(pending: DataFrame, doubtful: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Sign-ups that are surely accepted, and those still open; all others are surely refused.
+
+    A sign-up that comes first for all its keys is accepted, and what shares a
+    key with it is refused.  Rounds go on as long as they settle a good part of
+    what is left.  ``doubtful`` (seq) lists sign-ups that depend on other requests.
+    """
+    pending = _materialize(pending)
+    left = pending.count()
+    accepted = pending.limit(0)
+    while left:
+        ready = _ready(pending, SIGNUP_KEYS)
+        ready = _materialize(ready if doubtful is None else ready.join(doubtful, "seq", "left_anti"))
+        accepted = accepted.unionByName(ready)
+        blocked = clashing(pending, ready, SIGNUP_KEYS)
+        pending = _materialize(pending.join(blocked, "seq", "left_anti"))
+        before, left = left, pending.count()
+        if left > 0.9 * before:
+            break
+    return accepted, pending
+
+
+def signup_candidates(player: DataFrame, signups: DataFrame) -> DataFrame:
+    """Sign-ups with a valid country code, without NULL keys, that share no key with ``player``."""
+    asked = signups.select("seq", *SIGNUP_KEYS, "country_code").dropna(subset=list(SIGNUP_KEYS))
+    candidates = asked.filter(valid_country_code("country_code"))
+    for key in SIGNUP_KEYS:
+        candidates = candidates.join(player.select(key), key, "left_anti")
+    return candidates
+
+
 def settle_signups(player: DataFrame, signups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide each sign-up in seq order.
 
     Accepted when the country code is valid and its id, playername and email
-    each differ from every existing player and every earlier accepted sign-up.
-    Returns (outcomes ``(seq, ok)``, accepted sign-ups).
+    are given and each differ from every existing player and every earlier
+    accepted sign-up.  Returns (outcomes ``(seq, ok)``, accepted sign-ups).
     """
     checkpoint_dir(signups.sparkSession)
-    asked = signups.select("seq", *SIGNUP_KEYS, "country_code")
-    candidates = asked.filter(valid_country_code("country_code"))
-    for key, column in zip(SIGNUP_KEYS, SIGNUP_KEYS):
-        taken = player.select(F.col(column).alias(key)).distinct()
-        candidates = candidates.join(taken, key, "left_anti")
-    pending = _materialize(candidates)
-
-    accepted_parts: list[DataFrame] = []
-    while not pending.isEmpty():
-        ready = _materialize(_ready(pending, SIGNUP_KEYS))
-        accepted_parts.append(ready)
-        blocked = _clashing(pending.join(ready, "seq", "left_anti"), ready, SIGNUP_KEYS)
-        pending = _materialize(
-            pending.join(ready.select("seq"), "seq", "left_anti").join(blocked, "seq", "left_anti")
-        )
-    accepted = _union_all(accepted_parts, candidates.limit(0))
+    accepted, rest = settle_clear_signups(signup_candidates(player, signups))
+    if not rest.isEmpty():
+        settled = settle_steps(signup_steps(rest)).where("ok").select("seq")
+        accepted = accepted.unionByName(rest.join(settled, "seq", "left_semi"))
     return _outcomes(signups, accepted), accepted
 
 
@@ -125,104 +136,30 @@ def register_players(player: DataFrame, signups: DataFrame) -> tuple[DataFrame,
 
 # ---------------------------------------------------------------------- renames
 def settle_renames(guild: DataFrame, renames: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decide each rename in seq order; return (outcomes, name changes).
+    """Decide each rename in seq order; return (outcomes, new names ``(g_id, name)``).
 
     A rename fails if a current guild is named new_name, else if none is named
-    old_name; otherwise every guild named old_name takes new_name.  The state
-    is kept only for names that some request mentions, so each round works on
-    tables sized by the batch, not by the guild table.  The name changes are
-    ``(guildname, final_name)`` for every original name that was renamed.
+    old_name; otherwise every guild named old_name takes new_name.  A rename
+    without either name fails.
     """
     checkpoint_dir(renames.sparkSession)
-    asked = renames.select("seq", "old_name", "new_name")
-    touched = (
-        asked.select(F.col("old_name").alias("name"))
-        .union(asked.select(F.col("new_name").alias("name")))
-        .distinct()
-    )
-    existing = guild.select(F.col("guildname").alias("name")).distinct()
-    present = _materialize(
-        touched.join(existing.withColumn("present", F.lit(True)), "name", "left").select(
-            "name", F.coalesce(F.col("present"), F.lit(False)).alias("present")
-        )
-    )
-    # Groups of guilds that started under a touched name, and their current name.
-    alias = _materialize(
-        present.filter("present").select(F.col("name").alias("orig"), F.col("name").alias("cur"))
-    )
-    pending = _materialize(asked)
-    succeeded: list[DataFrame] = []
-
-    while not pending.isEmpty():
-        touches = pending.select("seq", F.col("old_name").alias("name"), F.lit(True).alias("as_old")).union(
-            pending.select("seq", F.col("new_name").alias("name"), F.lit(False).alias("as_old"))
-        )
-        first = touches.groupBy("name").agg(
-            F.min("seq").alias("first_touch"),
-            F.min(F.when(F.col("as_old"), F.col("seq"))).alias("first_old"),
-        )
-        facts = first.join(present, "name")
-        old = facts.select(
-            F.col("name").alias("old_name"),
-            F.col("first_touch").alias("old_first"),
-            F.col("present").alias("old_present"),
-        )
-        new = facts.select(
-            F.col("name").alias("new_name"),
-            F.col("first_touch").alias("new_first"),
-            F.col("first_old").alias("new_first_old"),
-            F.col("present").alias("new_present"),
-        )
-        judged = pending.join(old, "old_name").join(new, "new_name")
-        ready = (F.col("old_first") == F.col("seq")) & (F.col("new_first") == F.col("seq"))
-        # new_name is taken and no earlier pending rename can free it.
-        surely_taken = F.col("new_present") & (
-            F.col("new_first_old").isNull() | (F.col("new_first_old") >= F.col("seq"))
-        )
-        settled = _materialize(
-            judged.filter(ready | surely_taken).select(
-                "seq",
-                "old_name",
-                "new_name",
-                (ready & ~F.col("new_present") & F.col("old_present")).alias("ok"),
-            )
-        )
-        done = settled.filter("ok").select("seq", "old_name", "new_name")
-        succeeded.append(done)
-
-        flips = done.select(F.col("old_name").alias("name"), F.lit(False).alias("now")).union(
-            done.select(F.col("new_name").alias("name"), F.lit(True).alias("now"))
-        )
-        present = _materialize(
-            present.join(flips, "name", "left").select(
-                "name", F.coalesce(F.col("now"), F.col("present")).alias("present")
-            )
-        )
-        moves = done.select(F.col("old_name").alias("cur"), F.col("new_name").alias("moved_to"))
-        alias = _materialize(
-            alias.join(moves, "cur", "left").select(
-                "orig", F.coalesce(F.col("moved_to"), F.col("cur")).alias("cur")
-            )
-        )
-        pending = _materialize(pending.join(settled.select("seq"), "seq", "left_anti"))
-
-    accepted = _union_all(succeeded, asked.limit(0))
-    changes = alias.filter(F.col("orig") != F.col("cur")).select(
-        F.col("orig").alias("guildname"), F.col("cur").alias("final_name")
-    )
-    return _outcomes(renames, accepted), changes
+    steps = rename_steps(renames)
+    names = steps.select(F.explode(F.array("name", "other")).alias("guildname")).distinct()
+    touched = guild.join(names, "guildname", "left_semi")
+    settled = settle_steps(steps.unionByName(guild_steps(touched, guild.select("id").limit(0))))
+    return _outcomes(renames, settled.where("ok")), settled.where("name is not null").select("g_id", "name")
 
 
 def rename_guilds(guild: DataFrame, renames: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply renames: (outcomes, new guild table with the final names)."""
     outcomes, changes = settle_renames(guild, renames)
-    renamed = guild.join(changes, "guildname", "left").select(
-        "id",
-        F.coalesce(F.col("final_name"), F.col("guildname")).alias("guildname"),
-        "tag",
-        "leader",
-    )
-    return outcomes, renamed
+    return outcomes, with_new_names(guild, changes)
+
+
+def with_new_names(guild: DataFrame, changes: DataFrame) -> DataFrame:
+    """The guild table after name changes ``(g_id, name)``."""
+    renamed = guild.join(changes, guild["id"] == changes["g_id"], "left")
+    return renamed.select("id", F.coalesce("name", "guildname").alias("guildname"), "tag", "leader")
 
 
 # -------------------------------------------------------------------- deletions
@@ -314,14 +251,8 @@ def close_accounts(
 
 
 # ----------------------------------------------------------------- owned copies
-def grant_copies(t: GameTables, grants: DataFrame) -> DataFrame:
-    """Settle requests for new owned copies that name only some of the columns.
-
-    ``given`` lists the columns that a request sets; the others take their
-    declared default, or NULL without one.  A request is refused when a value
-    is NULL or the species or player is unknown.  Returns (seq, ok) and the new
-    row, numbered after the existing copies; all NULL where refused.
-    """
+def complete_grants(species: DataFrame, grants: DataFrame) -> DataFrame:
+    """Grants of a known species with a value for every column; omitted ones take their declared default."""
     defaults = COLUMN_DEFAULTS["owned_monsters"]
     complete = grants.select(
         "seq",
@@ -330,9 +261,18 @@ def grant_copies(t: GameTables, grants: DataFrame) -> DataFrame:
             for c in ("l_id", "p_id", "in_team", "fav")
         ),
     ).dropna()
-    known = complete.join(t.species.select(F.col("id").alias("l_id")), "l_id", "left_semi").join(
-        t.player.select(F.col("id").alias("p_id")), "p_id", "left_semi"
-    )
+    return complete.join(species.select(F.col("id").alias("l_id")), "l_id", "left_semi")
+
+
+def grant_copies(t: GameTables, grants: DataFrame) -> DataFrame:
+    """Settle requests for new owned copies that name only some of the columns.
+
+    ``given`` lists the columns that a request sets; the others take their
+    declared default, or NULL without one.  A request is refused when a value
+    is NULL or the species or player is unknown.  Returns (seq, ok) and the new
+    row, numbered after the existing copies; all NULL where refused.
+    """
+    known = complete_grants(t.species, grants).join(t.player.select(F.col("id").alias("p_id")), "p_id", "left_semi")
     copies = assign_ids(known, t.owned_monsters, ["seq"])
     return grants.select("seq").join(copies, "seq", "left").select(
         "seq", F.col("id").isNotNull().alias("ok"), "id", "l_id", "p_id", "in_team", "fav"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tamerlake.operators import features, histories, lookups, quality, ratings, reports
 from tamerlake.operators import requests as rq
 from tamerlake.operators.ids import assign_ids as number_after
+from tamerlake.operators.request_log import LOOKUPS, REQUEST_TABLES
 from tamerlake.plans import maintenance, monthly, reporting, summaries
 from tamerlake.plans.quality import quarantine
 from tamerlake.session import scratch_path
@@ -340,6 +341,12 @@ def close_accounts(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.apply_closures(lake, load_requests(spark, root, "account_closures"))
 
 
+def replay_request_log(spark: SparkSession, root: str) -> DataFrame:
+    """Settle all requests of all kinds in call order; outcome or answer per request."""
+    log = {kind: load_requests(spark, root, table) for kind, table in REQUEST_TABLES.items()}
+    return maintenance.apply_log(_lake(spark, root, "replay_request_log"), log, load_requests(spark, root, LOOKUPS))
+
+
 # ------------------------------------------------------------------ ratings
 def roll_ratings_forward(spark: SparkSession, root: str) -> DataFrame:
     """Next month's rating rows from the source month, ratings x 1.1."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tamerlake.operators import ratings
 from tamerlake.operators import requests as rq
+from tamerlake.operators.request_log import settle_log
 from tamerlake.schema import RATING_TABLES
 from tamerlake.sources.lake import Lake
 
@@ -36,6 +37,17 @@ def apply_grants(lake: Lake, grants: DataFrame) -> DataFrame:
     return decided
 
 
+def apply_log(lake: Lake, log: dict[str, DataFrame], lookups: DataFrame) -> DataFrame:
+    """Settle a log of all kinds of requests; the three changed tables are published together."""
+    snap = lake.snapshot()
+    settled = settle_log(lake.tables(snap), log, lookups)
+    paths = {
+        name: [lake.write(name, getattr(settled, name))] for name in ("player", "guild", "owned_monsters")
+    }
+    lake.publish(replace=paths, note="request log", expect_version=snap.version)
+    return settled.outcomes
+
+
 def apply_renames(lake: Lake, renames: DataFrame) -> DataFrame:
     snap = lake.snapshot()
     t = lake.tables(snap)
