@@ -194,7 +194,7 @@ def check_invariants(t: GameTables) -> DataFrame:
         .filter(F.col("leader_guild").isNull() | (F.col("leader_guild") != F.col("id")))
     )
     crowded = (
-        t.owned_monsters.filter(F.col("in_team"))
+        t.owned_monsters.filter(F.col("in_team") & F.col("p_id").isNotNull())
         .groupBy("p_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > TEAM_LIMIT)

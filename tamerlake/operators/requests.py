@@ -103,6 +103,15 @@ def settle_clear_signups(pending: DataFrame, doubtful: DataFrame | None = None)
     return accepted, pending
 
 
+def first_come(asked: DataFrame) -> DataFrame:
+    """Rows (seq and the SIGNUP_KEYS) that share no key with a row accepted before them."""
+    accepted, rest = settle_clear_signups(asked)
+    if rest.isEmpty():
+        return accepted
+    settled = settle_steps(signup_steps(rest)).where("ok").select("seq")
+    return accepted.unionByName(rest.join(settled, "seq", "left_semi"))
+
+
 def signup_candidates(player: DataFrame, signups: DataFrame) -> DataFrame:
     """Sign-ups with a valid country code, without NULL keys, that share no key with ``player``."""
     asked = signups.select("seq", *SIGNUP_KEYS, "country_code").dropna(subset=list(SIGNUP_KEYS))
@@ -120,10 +129,7 @@ def settle_signups(player: DataFrame, signups: DataFrame) -> tuple[DataFrame, Da
     accepted sign-up.  Returns (outcomes ``(seq, ok)``, accepted sign-ups).
     """
     checkpoint_dir(signups.sparkSession)
-    accepted, rest = settle_clear_signups(signup_candidates(player, signups))
-    if not rest.isEmpty():
-        settled = settle_steps(signup_steps(rest)).where("ok").select("seq")
-        accepted = accepted.unionByName(rest.join(settled, "seq", "left_semi"))
+    accepted = first_come(signup_candidates(player, signups))
     return _outcomes(signups, accepted), accepted
 
 

@@ -19,6 +19,7 @@ from tamerlake.operators import requests as rq
 from tamerlake.operators.ids import assign_ids as number_after
 from tamerlake.operators.request_log import LOOKUPS, REQUEST_TABLES
 from tamerlake.plans import maintenance, monthly, reporting, summaries
+from tamerlake.plans.loading import load_checked
 from tamerlake.plans.quality import quarantine
 from tamerlake.session import scratch_path
 from tamerlake.sources.catalog import (
@@ -34,6 +35,7 @@ from tamerlake.sources.tables import load_requests, load_tables, table_path
 from tamerlake.streaming.latest_ratings import latest_table, start_latest_ratings
 from tamerlake.streaming.popularity import TABLE as POPULARITY_TABLE
 from tamerlake.streaming.popularity import start_monster_popularity
+from tamerlake.streaming.rating_feed import SETTLED_COLUMNS, settled_ratings, start_rating_feed
 from tamerlake.streaming.signups import OUTCOMES, start_register_players
 from tamerlake.streaming.sources import exact_glob, stream_table
 
@@ -300,6 +302,12 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(load_tables(spark, root), _workspace(spark, "data_quality_report"))
 
 
+def load_game_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load the delivered tables under all declared constraints; what was refused or changed."""
+    lake = Lake.create(spark, _workspace(spark, "load_game_tables") + "/lake")
+    return load_checked(lake, load_tables(spark, root))
+
+
 # ------------------------------------------------------------- sign-up batch
 def invalid_signups(spark: SparkSession, root: str) -> DataFrame:
     """Sign-ups whose country code fails the client's test."""
@@ -458,6 +466,16 @@ def monster_popularity_stream(spark: SparkSession, root: str) -> DataFrame:
     return lake.read(POPULARITY_TABLE)
 
 
+def rating_feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's rating of every month, settled from a feed with late and corrected deliveries."""
+    work = _workspace(spark, "rating_feed_stream")
+    lake = Lake.create(spark, work + "/lake")
+    source = stream_table(spark, exact_glob(table_path(root, "rating_deliveries")), "rating_deliveries")
+    for query in start_rating_feed(source, lake, work + "/checkpoint", available_now=True):
+        query.awaitTermination()
+    return settled_ratings(lake).read().select(*SETTLED_COLUMNS)
+
+
 def flagship(spark: SparkSession, root: str) -> DataFrame:
     """The headline report: species ranked by distinct players using them."""
     return reports.monster_popularity(load_tables(spark, root))

@@ -41,6 +41,14 @@ REQUEST_SCHEMAS: dict[str, str] = {
     "lookup_requests": "seq BIGINT, kind STRING, p_id BIGINT, g_id BIGINT",
 }
 
+# Rows that arrive as a feed.
+FEED_SCHEMAS: dict[str, str] = {
+    "rating_deliveries": (
+        "delivery_id BIGINT, p_id BIGINT, month INT, year INT, monthly_rating INT, all_time_rating INT, "
+        "delivered_at TIMESTAMP"
+    ),
+}
+
 # Columns that may legitimately be NULL; every other base column is required.
 NULLABLE: dict[str, tuple[str, ...]] = {
     "species": ("element2",),
@@ -99,8 +107,8 @@ def struct_type(ddl: str) -> StructType:
 
 
 def schema_of(name: str) -> StructType:
-    """Declared schema of a base table, request batch or report result."""
-    for table in (BASE_SCHEMAS, REQUEST_SCHEMAS, REPORT_SCHEMAS):
+    """Declared schema of a base table, request batch, feed or report result."""
+    for table in (BASE_SCHEMAS, REQUEST_SCHEMAS, FEED_SCHEMAS, REPORT_SCHEMAS):
         if name in table:
             return struct_type(table[name])
     raise KeyError(f"no declared schema for table {name!r}")
