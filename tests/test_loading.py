@@ -14,8 +14,8 @@ from tamerlake.sources.lake import Lake
 from tamerlake.sources.tables import load_tables
 
 
-def broken(name, row):
-    if any(row[c] is None for c in required_columns(name)):
+def broken(name, row, required):
+    if any(row[c] is None for c in required):
         return True
     if name == "species":
         second = row["element2"]
@@ -30,13 +30,13 @@ def broken(name, row):
 def loaded_one_by_one(tables):
     loaded, out = {}, set()
     for name, rows in tables.items():
-        kept, taken = {}, set()
+        kept, taken, required = {}, set(), required_columns(name)
         for row in sorted(rows, key=lambda r: r["id"]):
             if row["id"] in kept:
                 continue
             values = {(c, row[c]) for c in UNIQUE.get(name, ())}
             known = all(row[c] in loaded[parent] for c, parent in REFERENCES[name].items())
-            if broken(name, row) or values & taken or not known:
+            if broken(name, row, required) or values & taken or not known:
                 out.add((name, row["id"], "refused"))
             else:
                 kept[row["id"]] = row
