@@ -32,9 +32,9 @@ def assert_replayed(t, log, lookups):
     assert {g["id"]: g for g in dicts(settled.guild)} == guilds
     copies = dicts(settled.owned_monsters)
     assert Counter((o["p_id"], o["l_id"]) for o in copies) == Counter(owned)
-    assert len({o["id"] for o in copies}) == len({o["id"] for o in tables["owned_monsters"]} & {o["id"] for o in copies}) + (
-        len(copies) - sum(o["id"] in {x["id"] for x in tables["owned_monsters"]} for o in copies)
-    )
+    stored = {o["id"] for o in tables["owned_monsters"]}
+    added = [o["id"] for o in copies if o["id"] not in stored]
+    assert len(added) == len(set(added)) and min(added, default=1 << 62) > max(stored)
     return want
 
 
