@@ -14,10 +14,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamerlake.operators import features, histories, lookups, quality, ratings, reports
+from tamerlake.operators import features, histories, known_ratings, lookups, quality, ratings, reports, standings
 from tamerlake.operators import requests as rq
+from tamerlake.operators.identities import duplicate_accounts as linked_accounts
 from tamerlake.operators.ids import assign_ids as number_after
 from tamerlake.operators.request_log import LOOKUPS, REQUEST_TABLES
+from tamerlake.operators.turning_points import guild_turning_points as level_stretches
 from tamerlake.plans import maintenance, monthly, reporting, summaries
 from tamerlake.plans.loading import load_checked
 from tamerlake.plans.quality import quarantine
@@ -31,7 +33,7 @@ from tamerlake.sources.catalog import (
 )
 from tamerlake.sources.catalog import reset_tables as recreate_tables
 from tamerlake.sources.lake import Lake, open_lake_from_files
-from tamerlake.sources.tables import load_requests, load_tables, table_path
+from tamerlake.sources.tables import load_requests, load_tables, read_table, table_path
 from tamerlake.streaming.latest_ratings import latest_table, start_latest_ratings
 from tamerlake.streaming.popularity import TABLE as POPULARITY_TABLE
 from tamerlake.streaming.popularity import start_monster_popularity
@@ -424,6 +426,45 @@ def team_pairs(spark: SparkSession, root: str) -> DataFrame:
     return histories.team_pairs(t.owned_monsters, t.species)
 
 
+def rating_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The period in which each delivered rating was the player's known one."""
+    return known_ratings.rating_versions(read_table(spark, root, "rating_deliveries"))
+
+
+def grant_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The rating that each player was known to have when a copy was asked for them."""
+    grants = load_requests(spark, root, "copy_grants").select("seq", "p_id", "requested_at")
+    return known_ratings.ratings_when_asked(grants, read_table(spark, root, "rating_deliveries"))
+
+
+def leaderboard_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's place in each month, and the places gained since the month before."""
+    t = load_tables(spark, root)
+    return standings.leaderboard_moves(t.player, t.player_ratings)
+
+
+def country_rating_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Low, middle and high monthly ratings per country and period, by mergeable sketches."""
+    t = load_tables(spark, root)
+    return standings.country_rating_percentiles(t.player, t.player_ratings)
+
+
+def unbeaten_players(spark: SparkSession, root: str) -> DataFrame:
+    """Players whom nobody beats on wins, win rate and rating at once."""
+    t = load_tables(spark, root)
+    return standings.unbeaten_players(t.player, t.player_ratings)
+
+
+def guild_turning_points(spark: SparkSession, root: str) -> DataFrame:
+    """Each guild's rating history cut into stretches of level strength."""
+    return level_stretches(load_tables(spark, root).guild_ratings)
+
+
+def duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that probably belong to one person, by nearly equal names or emails."""
+    return linked_accounts(load_tables(spark, root).player)
+
+
 # --------------------------------------------------------------- approximate
 def monster_popularity_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct players per used species."""
