@@ -5,7 +5,8 @@ section of a site, and each sum is shrunk towards the level above it: sections
 towards their site, sites towards the whole corpus.  How strongly follows from
 how much the groups really differ (empirical Bayes), so a site with few pages
 is judged mostly by the corpus and a large one by its own record.  A document's
-quality combines the evidence of its text with the expectation for its section.
+quality combines the evidence of its text with the expectation for its section,
+which the section's other documents give, so that no text counts twice.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def fit_text_quality(
 
 
 def _shrunk(groups: DataFrame, above: Sequence[str]) -> DataFrame:
-    """Add ``rate``: each group's share of good documents, shrunk towards ``expected``.
+    """Add ``rate``, each group's share of good documents shrunk towards ``expected``, and ``prior``.
 
     The method of moments compares how far the groups lie from what is expected
     with how far chance alone would put them; the rest is real difference, and
@@ -92,10 +93,16 @@ def _shrunk(groups: DataFrame, above: Sequence[str]) -> DataFrame:
     )
     prior = F.greatest(1 / F.col("real") - 1, F.lit(1.0))
     return groups.join(F.broadcast(spread)).select(
-        *above, "n", "good", ((F.col("good") + prior * expected) / (n + prior)).alias("rate")
+        *above, "n", "good", prior.alias("prior"), ((F.col("good") + prior * expected) / (n + prior)).alias("rate")
     )
 
 
+def _without_own(group: str, own: Column, expected: Column) -> Column:
+    """A group's shrunk rate as its other documents give it."""
+    n, good, prior = (F.col(f"{group}_{part}") for part in ("n", "good", "prior"))
+    return (F.greatest(good - own, F.lit(0.0)) + prior * expected) / (n - 1 + prior)
+
+
 def _log_odds(rate: Column) -> Column:
     held = F.least(F.greatest(rate, F.lit(LEAST_RATE)), F.lit(1 - LEAST_RATE))
     return F.log(held / (1 - held))
@@ -120,7 +127,8 @@ def site_quality(
     ``site_rate``, ``section_rate``, ``quality`` and ``kept``, one row per row
     of ``documents``.  Null sites and sections are groups of their own, written
     as empty strings.  Texts without a word, and all texts when ``weights`` is
-    None, carry no evidence and get their section's rate.
+    None, carry no evidence and get their section's rate.  Both rates leave the
+    document itself out.
     """
 
     def evidence(texts: pa.Array) -> pa.Array:
@@ -150,13 +158,21 @@ def site_quality(
     )
     sites = sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     overall = sections.agg((F.sum("good") / F.sum("n")).alias("expected"))
-    site_rates = _shrunk(sites.join(F.broadcast(overall)), ["site"]).select("site", F.col("rate").alias("expected"))
-    rates = _shrunk(sections.join(site_rates, "site"), ["site", "section", "expected"]).select(
-        "site", "section", F.col("expected").alias("site_rate"), F.col("rate").alias("section_rate")
+    site_rates = _shrunk(sites.join(F.broadcast(overall)), ["site", "expected"]).select(
+        "site",
+        F.col("expected").alias("overall"),
+        F.col("rate").alias("expected"),
+        *(F.col(part).alias(f"site_{part}") for part in ("n", "good", "prior")),
+    )
+    of_site = ["site", "section", "overall", "site_n", "site_good", "site_prior"]
+    rates = _shrunk(sections.join(site_rates, "site"), of_site).select(
+        *of_site, *(F.col(part).alias(f"section_{part}") for part in ("n", "good", "prior"))
     )
     quality = 1 / (1 + F.exp(-F.col("text_evidence") - _log_odds(F.col("section_rate"))))
     return (
         read.join(rates, ["site", "section"])
+        .withColumn("site_rate", _without_own("site", good, F.col("overall")))
+        .withColumn("section_rate", _without_own("section", good, F.col("site_rate")))
         .withColumn("quality", quality)
         .select(
             F.col("id").alias(id_column), "site", "section", "text_evidence", "site_rate", "section_rate", "quality",
