@@ -3,16 +3,17 @@
 A fingerprint has 64 bits, each the majority vote of the hashes of a text's
 word shingles, so texts that share most shingles differ in few bits.  Distinct
 fingerprints are compared exactly, tile against tile, with numpy's exclusive-or
-and bit counts.  A tile holds fingerprints whose four 16-bit quarters have the
-same numbers of set bits.  Two fingerprints differ in at least as many bits as
-these numbers do, so a tile meets only the tiles whose numbers lie within the
-radius and the rest of the pairs are never formed.
+and bit counts.  Tiles whose numbers of set bits lie further apart than the
+radius can't hold a pair and are skipped.
+
+Fingerprints that differ in at most three bits agree in at least one of four
+quarters, so only those that share a quarter are put into tiles together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from tamerlake.llm.common import stored, text_function
 from tamerlake.llm.components import connected_components
 
 HASH_SEED = 42
-QUARTERS = 4
+#: Fingerprints that a task compares with as many others.
 TILE_ROWS = 4096
+#: Fingerprints of neighbouring bit counts that are compared at once.
+STRIP_ROWS = 256
 BLOCK = 1 << 16
 
 
@@ -59,14 +62,17 @@ def spanning_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[li
     A dense group of n fingerprints has n * n close pairs, but about n links
     hold it together, and only these are returned.
     """
+    left, right = (side[np.argsort(np.bitwise_count(side), kind="stable")] for side in (left, right))
+    ones_left, ones_right = (np.bitwise_count(side).astype(int) for side in (left, right))
     group = np.arange(len(right))
     ends: tuple[list[int], list[int]] = ([], [])
-    rows = max(1, (1 << 18) // max(1, len(right)))
-    for start in range(0, len(left), rows):
-        block = left[start : start + rows]
-        near = np.bitwise_count(block[:, None] ^ right[None, :]) <= radius
+    for start in range(0, len(left), STRIP_ROWS):
+        block, ones = left[start : start + STRIP_ROWS], ones_left[start : start + STRIP_ROWS]
+        first, last = np.searchsorted(ones_right, [ones[0] - radius, ones[-1] + radius + 1])
+        near = np.bitwise_count(block[:, None] ^ right[None, first:last]) <= radius
+        near &= block[:, None] != right[None, first:last]
         for i in np.flatnonzero(near.any(axis=1)):
-            groups = np.unique(group[near[i]])
+            groups = np.unique(group[first:last][near[i]])
             ends[0].extend([int(block[i])] * len(groups))
             ends[1].extend(right[groups].tolist())
             if len(groups) > 1:
@@ -74,24 +80,16 @@ def spanning_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[li
     return ends
 
 
-def _neighbours(radius: int) -> list[tuple[int, ...]]:
-    """Count differences within the radius, one of each pair of opposite ones."""
-    steps = range(-radius, radius + 1)
-    zero = (0,) * QUARTERS
-    return [d for d in product(steps, repeat=QUARTERS) if sum(map(abs, d)) <= radius and d >= zero]
-
-
 def _compared(radius: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column("prints"), batch.column("others")
-            for i in range(batch.num_rows):
+            for met in batch.column("prints"):
                 # numpy counts the bits of a negative number's absolute value, so compare unsigned.
-                one, two = (side[i].values.to_numpy().view(np.uint64) for side in (left, right))
-                a, b = (np.array(end, np.uint64).view(np.int64) for end in spanning_links(one, two, radius))
-                yield pa.RecordBatch.from_pydict(
-                    {"a": pa.array(a), "b": pa.array(b)}
-                )
+                prints = met.values.field("print").to_numpy().view(np.uint64)
+                tile = met.values.field("tile").to_numpy()
+                a, b = spanning_links(prints[tile == tile.min()], prints[tile == tile.max()], radius)
+                a, b = (pa.array(np.array(end, np.uint64).view(np.int64)) for end in (a, b))
+                yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
     return compare
 
@@ -99,39 +97,26 @@ def _compared(radius: int):
 def close_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``radius`` bits.
 
-    ``prints`` has one column ``print`` of distinct values.  Full cells are cut
-    into tiles of about TILE_ROWS, so no task holds more than a pair of tiles
-    at a time.  A fingerprint travels once for each neighbouring cell.
+    ``prints`` has one column ``print`` of distinct values.  Its bits are cut into
+    one part more than ``radius``, so close fingerprints agree in a part, and
+    travel once for each.  Parts are dealt into cells; full cells are cut into
+    tiles that meet two by two, so no task holds more than two tiles at a time.
     """
-    counts = [
-        F.bit_count(F.shiftrightunsigned("print", 16 * i).bitwiseAND(F.lit(0xFFFF)))
-        for i in range(QUARTERS)
+    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
+    cells = 2 * (radius + 1) * prints.count() // TILE_ROWS + 1
+    parts = [
+        F.pmod(F.xxhash64(F.lit(low), F.shiftrightunsigned(F.shiftleft("print", 64 - high), 64 - high + low)), F.lit(cells))
+        for low, high in zip(edges, edges[1:])
     ]
-    cells = prints.select("print", F.array(*counts).alias("cell"))
-    # At most 17 ** 4 cells exist, which bounds the broadcast.
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("n_tiles"))
-    tiles = (
-        cells.join(F.broadcast(sizes), "cell")
-        .withColumn("tile", F.pmod(F.xxhash64("print"), F.col("n_tiles")).cast("int"))
-        .groupBy("cell", "tile")
-        .agg(F.collect_list("print").alias("prints"))
-    )
-    steps = F.array(*(F.array(*map(F.lit, d)) for d in _neighbours(radius)))
-    probes = (
-        tiles.withColumn("step", F.explode(steps))
-        .select(
-            F.col("tile").alias("own_tile"),
-            "prints",
-            F.forall("step", lambda x: x == 0).alias("same_cell"),
-            F.zip_with("cell", "step", lambda x, y: x + y).alias("cell"),
-        )
-        .join(F.broadcast(sizes), "cell")
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .where(~F.col("same_cell") | (F.col("tile") >= F.col("own_tile")))
+    dealt = prints.select("print", F.explode(F.array_distinct(F.array(*parts))).alias("cell"))
+    sizes = dealt.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"))
+    tiled = dealt.join(sizes, "cell").withColumn("tile", F.pmod(F.xxhash64("print"), F.col("tiles")).cast("int"))
+    met = (
+        tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .groupBy("cell", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+        .agg(F.collect_list(F.struct("print", "tile")).alias("prints"))
     )
-    pairs = probes.join(tiles.withColumnRenamed("prints", "others"), ["cell", "tile"])
-    links = pairs.select("prints", "others").mapInArrow(_compared(radius), "a long, b long")
-    return links.where("a <> b")
+    return met.select("prints").mapInArrow(_compared(radius), "a long, b long").where("a <> b")
 
 
 def _grouped(
@@ -201,8 +186,12 @@ def without_near_duplicates(
     first = first.select(F.col("first.id").alias("_id"), F.col("first.print").alias("_print"))
     repeated = (
         documents.join(marked.where("repeated and leads"), same_id, "left_semi")
-        .withColumn("_own_print", fingerprint_column(F.col(text_column), shingle_words))
-        .join(first, same_id & (F.col("_own_print") == F.col("_print")), "left_semi")
-        .dropDuplicates([id_column, "_own_print"])
+        .select(
+            F.struct(*documents.columns).alias("row"),
+            F.col(id_column).alias("own_id"),
+            fingerprint_column(F.col(text_column), shingle_words).alias("own_print"),
+        )
+        .join(first, (F.col("own_id") == F.col("_id")) & (F.col("own_print") == F.col("_print")), "left_semi")
+        .dropDuplicates(["own_id", "own_print"])
     )
-    return single.select(*documents.columns).union(repeated.select(*documents.columns))
+    return single.select(*documents.columns).union(repeated.select("row.*"))
