@@ -139,7 +139,8 @@ def fit_languages(
         F.col(id_column).alias("id"), F.col(text_column).alias("body"), F.col(language_column).alias("language")
     ).where("length(body) > 0 and language is not null")
     chosen = balanced_sample(rows.select("id", "language"), "language", "id", per_language)
-    sample = rows.join(chosen.select("id"), "id", "left_semi").orderBy("id", "language").toPandas()
+    # The sample's ids are few, so the texts stay where they are.
+    sample = rows.join(F.broadcast(chosen.select("id")), "id", "left_semi").orderBy("id", "language").toPandas()
     if sample.empty:
         return None
     return train([t.encode() for t in sample["body"]], sample["language"].tolist())
