@@ -81,6 +81,33 @@ def rake(cells: DataFrame, marginals: Sequence[str], tolerance: float = 0.001, m
     return weights.select(*cells.columns, (raked * F.col("weight") + (1 - raked) * F.col("target")).alias("weight"))
 
 
+MARGINALS = ["source", "language", "topic"]
+
+
+def _mixed_columns(text_column: str, source_column: str, language_column: str, topic: Column | None) -> list[Column]:
+    """The marginals and ``words`` of a document."""
+    body = F.coalesce(F.col(text_column), F.lit(""))
+    groups = F.col(source_column), F.col(language_column), text_form(body) if topic is None else topic
+    return [
+        *(F.coalesce(c.cast("string"), F.lit("")).alias(name) for name, c in zip(MARGINALS, groups)),
+        F.regexp_count(body, F.lit(WORD)).cast("long").alias("words"),
+    ]
+
+
+def _with_probability(sized: DataFrame, exponent: float) -> DataFrame:
+    """Add ``probability`` to rows with the marginals and ``words``."""
+    cells = sized.where("words > 0").groupBy(*MARGINALS).agg(F.sum("words").alias("words"))
+    cells = stored(cells, "mixing-cells")
+    weights = rake(stored(with_targets(cells, exponent), "mixing-targets"), MARGINALS)
+    ratios = weights.select(*MARGINALS, (F.col("weight") / F.col("words")).alias("ratio"))
+    largest = ratios.agg(F.max("ratio").alias("largest"))
+    rates = ratios.join(F.broadcast(largest)).select(*MARGINALS, (F.col("ratio") / F.col("largest")).alias("rate"))
+    # Stored, the rates' real size is known, and as long as they are few the documents stay in place.
+    return sized.join(stored(rates, "mixing-rates"), MARGINALS, "left").withColumn(
+        "probability", F.when(F.col("words") > 0, F.col("rate")).otherwise(1.0)
+    )
+
+
 def mixing_probabilities(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -101,33 +128,10 @@ def mixing_probabilities(
     topics are values of their own, written as empty strings; null, empty and
     blank texts have no words to weigh and get probability 1.
     """
-    body = F.coalesce(F.col(text_column), F.lit(""))
-    marginals = ["source", "language", "topic"]
-    sized = stored(
-        documents.select(
-            F.col(id_column).alias("id"),
-            *(
-                F.coalesce(c.cast("string"), F.lit("")).alias(name)
-                for name, c in zip(
-                    marginals,
-                    (F.col(source_column), F.col(language_column), text_form(body) if topic is None else topic),
-                )
-            ),
-            F.regexp_count(body, F.lit(WORD)).cast("long").alias("words"),
-        ),
-        "document-words",
-    )
-    cells = sized.where("words > 0").groupBy(*marginals).agg(F.sum("words").alias("words"))
-    cells = stored(cells, "mixing-cells")
-    weights = rake(stored(with_targets(cells, exponent), "mixing-targets"), marginals)
-    ratios = weights.select(*marginals, (F.col("weight") / F.col("words")).alias("ratio"))
-    largest = ratios.agg(F.max("ratio").alias("largest"))
-    rates = ratios.join(F.broadcast(largest)).select(*marginals, (F.col("ratio") / F.col("largest")).alias("rate"))
-    return sized.join(rates, marginals, "left").select(
-        F.col("id").alias(id_column),
-        *marginals,
-        "words",
-        F.when(F.col("words") > 0, F.col("rate")).otherwise(1.0).alias("probability"),
+    columns = _mixed_columns(text_column, source_column, language_column, topic)
+    sized = stored(documents.select(F.col(id_column).alias("id"), *columns), "document-words")
+    return _with_probability(sized, exponent).select(
+        F.col("id").alias(id_column), *MARGINALS, "words", "probability"
     )
 
 
@@ -136,11 +140,21 @@ def sampled(probabilities: DataFrame, id_column: str = "doc_id", seed: int = 11)
     return probabilities.where(uniform(F.col(id_column), seed) < F.col("probability"))
 
 
-def mixed_documents(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+    language_column: str = "lang",
+    topic: Column | None = None,
+    exponent: float = 0.9,
+) -> DataFrame:
     """``documents`` left by sampling with the probabilities of ``mixing_probabilities``.
 
+    Every row is drawn by itself, so of rows that share an id some may stay.
     Documents without an id share one draw.
     """
-    chances = mixing_probabilities(documents, id_column, **options)
-    dropped = chances.where(uniform(F.col(id_column), 11) >= F.col("probability")).select(F.col(id_column).alias("_gone"))
-    return documents.join(dropped, F.col(id_column).eqNullSafe(F.col("_gone")), "left_anti")
+    columns = _mixed_columns(text_column, source_column, language_column, topic)
+    sized = documents.select(F.struct(*documents.columns).alias("row"), F.col(id_column).alias("id"), *columns)
+    drawn = sampled(_with_probability(sized, exponent), "id")
+    return drawn.select("row.*")
