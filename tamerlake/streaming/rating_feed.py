@@ -3,19 +3,18 @@
 A month stays open for some days after it ends.  Of the deliveries that arrive
 by then, the newest one of each player and month counts; later ones go to a
 table of their own.  Spark keeps the newest delivery of every open month as
-state, with a timer that drops it once the feed has passed the moment at which
-the month closes.
+state of a streaming aggregate, and drops it once the feed has passed the moment
+at which the month closes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tamerlake.functions.expressions import next_month
 from tamerlake.sources.lake import Lake
@@ -25,7 +24,6 @@ TABLE = "settled_ratings"
 LATE = "late_deliveries"
 KEYS = ("p_id", "year", "month")
 VALUES = ("delivered_at", "delivery_id", "monthly_rating", "all_time_rating")
-STATE = "delivered_at timestamp, delivery_id long, monthly_rating int, all_time_rating int"
 SETTLED_COLUMNS = (*KEYS, *VALUES[1:])
 
 
@@ -36,24 +34,21 @@ def closing_time(grace_days: int) -> Column:
     return F.when(F.col("month").between(1, 12), closes + F.make_dt_interval(F.lit(grace_days)))
 
 
-def _keep_newest(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update one player's month; the state is the newest delivery so far."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    newest = state.get if state.exists else None
-    for rows in deliveries:
-        closes = int(rows["closes_ms"].iloc[0])
-        found = max(rows[list(VALUES)].itertuples(index=False, name=None))
-        newest = max(newest or found, found)
-    state.update(newest)
-    state.setTimeoutTimestamp(closes)
-    yield pd.DataFrame([(*key, *newest)], columns=[*KEYS, *VALUES])
+def _newest(rows: DataFrame, *also_by: str) -> DataFrame:
+    newest = rows.groupBy(*KEYS, *also_by).agg(F.max(F.struct(*VALUES)).alias("newest"))
+    return newest.select(*KEYS, "newest.*")
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    newest = rows.groupBy(*KEYS).agg(F.max(F.struct(*VALUES)).alias("newest"))
-    return newest.select(*KEYS, "newest.*")
+@contextmanager
+def _several_watermarks(spark: SparkSession) -> Iterator[None]:
+    """Let streams started meanwhile mark several columns of the same rows; they keep this setting."""
+    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def settled_ratings(lake: Lake, compact_every: int = 16) -> KeyedTable:
@@ -74,18 +69,21 @@ def start_rating_feed(
     timed = deliveries.withColumn("closes_at", closing_time(grace_days))
     counts = F.coalesce(F.col("delivered_at") < F.col("closes_at"), F.lit(False))
     # Deliveries of the same second can lie in two batches, so the feed's time runs a second behind.
-    in_time = timed.withWatermark("delivered_at", "1 second").where(counts)
-    newest = in_time.withColumn("closes_ms", F.unix_millis("closes_at")).groupBy(*KEYS).applyInPandasWithState(
-        _keep_newest, f"p_id long, year int, month int, {STATE}", STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
+    # State is dropped by the closing time.  Of two watermarks Spark follows the earlier one, and months
+    # that the latest closing time has passed are all closed, so the feed's own time decides.
+    marked = timed.withWatermark("delivered_at", "1 second").withWatermark("closes_at", "0 seconds")
+    newest = _newest(marked.where(counts), "closes_at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, note=f"{TABLE} batch {batch_id}")
 
     settled = newest.writeStream.outputMode("update").foreachBatch(apply)
     late = timed.where(~counts).drop("closes_at").writeStream.format("parquet").option("path", f"{lake.root}/{LATE}")
-    started = []
-    for name, writer in ((TABLE, settled), (LATE, late)):
+
+    def started(name: str, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{checkpoint}/{name}")
-        started.append((writer.trigger(availableNow=True) if available_now else writer).start())
-    return tuple(started)
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    with _several_watermarks(deliveries.sparkSession):
+        settling = started(TABLE, settled)
+    return settling, started(LATE, late)
