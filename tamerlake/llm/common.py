@@ -2,25 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamerlake.session import scratch_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder once and return the stored rows.
-
-    Later steps read the files instead of recomputing the plan, also after an
-    executor is lost.
-    """
-    path = scratch_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from tamerlake.session import stored
 
 
 def text_function(function: Callable, returns: str, arrow_type: pa.DataType) -> Callable[[Column], Column]:

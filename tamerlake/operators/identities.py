@@ -5,6 +5,9 @@ character at the same place is left out of both, or if one of them is the other
 with a character left out.  So every text is filed under what remains of it
 without each of its characters, and texts that meet there are linked.  No pair
 of accounts is ever compared.
+
+Few texts have such a neighbour, so those without a text that agrees with them in
+all but a short stretch are left out first; this files a text under far fewer keys.
 """
 
 from __future__ import annotations
@@ -13,7 +16,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamerlake.operators.components import linked_groups
-from tamerlake.session import checkpoint_dir
+from tamerlake.session import checkpoint_dir, stored
+
+#: Characters from one place where a text may be cut to the next.
+STEP = 2
+
+
+def with_likely_neighbours(values: DataFrame) -> DataFrame:
+    """``values`` (node, value) without most of those that are more than one edit from all others.
+
+    A text is filed under its start and end without the stretch between them,
+    both of them whole steps long and together as long as can be for an edit at
+    any place.  How many steps that are depends on the length of the longer text
+    of a pair, so a text counts them for its own length and for one character
+    more.  Texts shorter than two steps all stay.
+    """
+    length = F.length("value")
+    steps = F.array_distinct(F.array(*(F.floor((length + more) / STEP).cast("int") - 1 for more in (0, 1))))
+    end = F.col("steps") * STEP - F.col("start")
+    filed = (
+        values.select("node", "value", F.explode(F.filter(steps, lambda n: n > 0)).alias("steps"))
+        .select("node", "value", "steps", F.explode(F.sequence(F.lit(0), F.col("steps") * STEP, F.lit(STEP))).alias("start"))
+        .select(
+            "node",
+            F.xxhash64(
+                "steps", "start", F.substring("value", F.lit(1), F.col("start")), F.substring("value", length - end + 1, end)
+            ).alias("h"),
+        )
+    )
+    shared = stored(filed.groupBy("h").agg(F.count("*").alias("n")).where("n > 1").select("h"), "shared-text-ends")
+    likely = stored(filed.join(shared, "h", "left_semi").select("node").distinct(), "likely-neighbours")
+    longer = values.where(length >= 2 * STEP).join(likely, "node", "left_semi")
+    return values.where(length < 2 * STEP).unionByName(longer)
 
 
 def one_edit_links(values: DataFrame) -> DataFrame:
@@ -24,6 +58,7 @@ def one_edit_links(values: DataFrame) -> DataFrame:
     them instead of to all.  The work grows with the square of a value's length.
     """
     length = F.length("value")
+    values = with_likely_neighbours(values).checkpoint()
     shortened = values.filter(length > 0).select(
         "node", "value", F.explode(F.sequence(F.lit(1), length)).alias("place")
     ).select(

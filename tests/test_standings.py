@@ -15,7 +15,7 @@ import pytest
 
 from comparing import sf_dir
 from tamerlake.operators import known_ratings, standings
-from tamerlake.operators.identities import duplicate_accounts
+from tamerlake.operators.identities import duplicate_accounts, with_likely_neighbours
 from tamerlake.operators.turning_points import guild_turning_points, level_stretches
 from tamerlake.plans.summaries import player_summary
 from tamerlake.schema import schema_of
@@ -234,3 +234,14 @@ def test_duplicate_accounts_on_tables(spark):
     player = load_tables(spark, sf_dir("sf0.001")).player
     rows = sorted(set(tuples(player.select("id", "playername", "email"))), key=lambda r: r[0])
     assert sorted(tuples(duplicate_accounts(player))) == people_plainly(rows)
+
+
+def test_only_texts_with_a_likely_neighbour_are_compared(spark):
+    """Texts of all lengths with a neighbour stay, and those far from all others go."""
+    draw = random.Random(5)
+    words = {"".join(draw.choices("abc", k=n)) for n in range(12) for _ in range(20)}
+    near = {w for pair in combinations(words, 2) if one_edit(*pair) for w in pair}
+    lone = {"".join(draw.choices("defghijklmnop", k=20)) for _ in range(300)}
+    values = spark.createDataFrame(list(enumerate(sorted(words | lone))), "node long, value string")
+    kept = {r["value"] for r in with_likely_neighbours(values).collect()}
+    assert near <= kept and not kept & lone
