@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tamerlake.operators.quality import check_domain, check_length, check_not_null, repeated_values
 from tamerlake.operators.requests import first_come
-from tamerlake.session import checkpoint_dir
+from tamerlake.session import checkpoint_dir, stored
 from tamerlake.sources.lake import Lake
 from tamerlake.sources.tables import GameTables
 
@@ -26,18 +26,42 @@ REFERENCES = {
 }
 
 
-def without_clashes(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Rows in ascending id, without those that share a value with a row kept before them.
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """``rows`` with one of those that are equal in id; only ids and the rows that repeat one are shuffled."""
+    repeated = stored(repeated_values(rows, "id"), "repeated-ids")
+    copies = rows.join(repeated, "id", "left_semi").unionByName(rows.where("id is null")).dropDuplicates(["id"])
+    return rows.where("id is not null").join(repeated, "id", "left_anti").unionByName(stored(copies, "copies"))
+
+
+def unknown_references(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """The values of ``column`` that are no id of ``parents``."""
+    known = parents.select(F.col("id").alias(column))
+    return stored(rows.select(column).dropna().distinct().join(known, column, "left_anti"), f"unknown-{column}")
+
+
+def judged(rows: DataFrame, refused: list[DataFrame]) -> DataFrame:
+    """``rows`` with ``loads``: whether none of ``refused``, each a column of distinct values, has the row's value.
+
+    A NULL in one of these columns refuses the row too.  What is refused is
+    mostly few values, so the rows needn't be shuffled to meet them.
+    """
+    loads, columns = F.lit(True), rows.columns
+    for i, values in enumerate(refused):
+        (column,) = values.columns
+        rows = rows.join(values.withColumn(f"_refused{i}", F.lit(True)), column, "left")
+        loads = loads & F.col(column).isNotNull() & F.col(f"_refused{i}").isNull()
+    return rows.select(*columns, loads.alias("loads"))
+
+
+def clashing_ids(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Ids of the rows that, in ascending id, share a value with a row kept before them.
 
     Only rows that share a value with another one need an order; the rest stay.
     """
-    shared = [rows.join(repeated_values(rows, c), c, "left_semi").select("id") for c in columns]
-    contested = rows.join(reduce(DataFrame.union, shared).distinct(), "id", "left_semi")
-    kept = first_come(
-        contested.select(F.col("id").alias("seq"), "id", F.col(columns[0]).alias("playername"), F.col(columns[-1]).alias("email"))
-    )
-    refused = contested.select("id").join(kept.select("id"), "id", "left_anti").checkpoint()
-    return rows.join(refused, "id", "left_anti")
+    shared = [rows.join(stored(repeated_values(rows, c), f"repeated-{c}"), c, "left_semi") for c in columns]
+    names = F.col(columns[0]).alias("playername"), F.col(columns[-1]).alias("email")
+    contested = reduce(DataFrame.union, shared).select(F.col("id").alias("seq"), "id", *names).distinct().checkpoint()
+    return stored(contested.select("id").join(first_come(contested).select("id"), "id", "left_anti"), "clashing-ids")
 
 
 def load_checked(lake: Lake, delivered: GameTables) -> DataFrame:
@@ -52,31 +76,31 @@ def load_checked(lake: Lake, delivered: GameTables) -> DataFrame:
     """
     spark = lake.spark
     checkpoint_dir(spark)
-    broken = check_not_null(delivered).union(check_domain(delivered)).union(check_length(delivered)).checkpoint()
+    broken = stored(check_not_null(delivered).union(check_domain(delivered)).union(check_length(delivered)), "broken")
     loaded: dict[str, DataFrame] = {}
     paths: dict[str, list[str]] = {}
     outcomes = []
     for name, rows in delivered.as_dict().items():
-        once = rows.dropDuplicates(["id"])
-        kept = once.join(broken.where(F.col("table_name") == name).select("id"), "id", "left_anti").dropna(subset=["id"])
-        for column, parent in REFERENCES[name].items():
-            kept = kept.join(loaded[parent].select(F.col("id").alias(column)), column, "left_semi")
+        once = one_per_id(rows)
+        refused = [broken.where(F.col("table_name") == name).select("id").distinct()]
+        refused += [unknown_references(once, column, loaded[parent]) for column, parent in REFERENCES[name].items()]
         if name in UNIQUE:
-            kept = without_clashes(kept.checkpoint(), UNIQUE[name])
-        stored = lake.write(name, kept.select(*rows.columns))
-        loaded[name] = spark.read.schema(rows.schema).parquet(stored)
-        refused = once.join(loaded[name].select(F.col("id").alias("_id")), F.col("id").eqNullSafe(F.col("_id")), "left_anti")
-        paths |= {name: [stored], f"refused_{name}": [lake.write(f"refused_{name}", refused)]}
+            refused.append(clashing_ids(judged(once, refused).where("loads"), UNIQUE[name]))
+        decided = judged(once, refused)
+        written = lake.write(name, decided.where("loads").select(*rows.columns))
+        loaded[name] = spark.read.schema(rows.schema).parquet(written)
+        left_out = lake.write(f"refused_{name}", decided.where("not loads").select(*rows.columns))
+        paths |= {name: [written], f"refused_{name}": [left_out]}
         outcomes.append(
             spark.read.schema(rows.schema).parquet(*paths[f"refused_{name}"]).select(
                 F.lit(name).alias("table_name"), "id", F.lit("refused").alias("outcome")
             )
         )
-    guilds = loaded["guild"].select(F.col("id").alias("guild"), F.lit(True).alias("known"))
-    members = loaded["player"].join(guilds, "guild", "left")
-    settled = members.withColumn("guild", F.when(F.col("known"), F.col("guild"))).select(*delivered.player.columns)
+    unknown = unknown_references(loaded["player"], "guild", loaded["guild"]).withColumn("unknown", F.lit(True))
+    members = loaded["player"].join(unknown, "guild", "left")
+    settled = members.withColumn("guild", F.when(F.col("unknown").isNull(), F.col("guild"))).select(*delivered.player.columns)
     paths["player"] = [lake.write("player", settled)]
     lake.publish(replace=paths, note="loaded tables")
-    cleared = members.where("guild is not null and known is null")
+    cleared = members.where("unknown")
     outcomes.append(cleared.select(F.lit("player").alias("table_name"), "id", F.lit("guild_cleared").alias("outcome")))
     return reduce(DataFrame.union, outcomes)

@@ -8,8 +8,9 @@ import pytest
 
 from comparing import sf_dir
 from tamerlake.functions.expressions import ELEMENTS
-from tamerlake.plans.loading import REFERENCES, UNIQUE, load_checked
+from tamerlake.plans.loading import REFERENCES, UNIQUE, judged, load_checked, one_per_id
 from tamerlake.schema import required_columns
+from tamerlake.session import stored
 from tamerlake.sources.lake import Lake
 from tamerlake.sources.tables import load_tables
 
@@ -55,3 +56,15 @@ def test_load_matches_row_by_row_and_loads_again(spark, folder):
     assert len(got) == len(set(got)) and set(got) == want
     again = Lake.create(spark, tempfile.mkdtemp(prefix="load-", dir="/tmp") + "/lake")
     assert load_checked(again, lake.tables()).count() == 0
+
+
+def test_rows_are_judged_without_being_shuffled(spark):
+    rows = spark.createDataFrame([(1, 7), (1, 7), (2, 8), (3, None), (None, 7), (None, 7), (4, 7)], "id long, p_id long")
+    refused = [stored(spark.createDataFrame([(v,)], f"{c} long"), "refused") for c, v in (("id", 4), ("p_id", 8))]
+    decided = judged(one_per_id(rows), refused)
+    # One row of each id, NULL included; a refused or missing value refuses the row.
+    assert {tuple(r) for r in decided.collect()} == {
+        (1, 7, True), (2, 8, False), (3, None, False), (None, 7, False), (4, 7, False)
+    }
+    assert decided.count() == 5
+    assert "hashpartitioning" not in decided._jdf.queryExecution().toString()
